@@ -62,13 +62,6 @@ def rollup_finest(clean: DataFrame, res: int, agg: str, keys=("dataset",)) -> Da
     return rollup(base.filter(F.col("res") >= res).select(*keys, "h3index", "value"), res, agg, keys)
 
 
-def _levels(base: DataFrame) -> tuple[int, int] | None:
-    row = base.agg(F.min("res").alias("lo"), F.max("res").alias("hi")).first()
-    if row is None or row["hi"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
-
-
 def pyramid(clean: DataFrame, last_res: int | None, agg: str = "mean", keys=("dataset",)) -> DataFrame:
     """Base cells at each key's finest level plus overview levels down to ``last_res``.
 
@@ -76,33 +69,30 @@ def pyramid(clean: DataFrame, last_res: int | None, agg: str = "mean", keys=("da
     per parent of a level ``r + 1`` row, aggregated from those rows only.
     ``last_res=None`` adds no overviews; a ``last_res`` at or above a key's
     finest level adds nothing for that key.  Returns ``(*keys, h3index, res, value)``.
+
+    Levels are stored one by one below the session's shared checkpoint folder
+    (see :func:`pyramid_materialized`): each level then starts from stored rows,
+    which keeps plans flat and lets a lost executor recompute one level only.
     """
     _check_agg(agg)
     from hexloom.operators.clean import at_finest_level
+    from hexloom.session import work_dir
 
-    base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
     if last_res is None:
-        return base
-    base = base.persist()
-    span = _levels(base)
-    if span is None:
-        return base
-    lo, hi = span
-    levels = []
-    current = None
-    for r in range(hi, min(lo, last_res) - 1, -1):
-        here = base.filter(F.col("res") == r).select(*keys, "h3index", "value") if r >= lo else None
-        if current is not None and r >= last_res:
-            up = rollup(current, r, agg, keys)
-            here = up if here is None else here.unionByName(up)
-        if here is None:
-            continue
-        levels.append(here.withColumn("res", F.lit(r)))
-        current = here
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select(*keys, "h3index", F.col("res").cast("int"), "value")
+        return at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
+    spark = clean.sparkSession
+    return pyramid_materialized(spark, clean, last_res, agg, work_dir(spark, "pyramid"), keys)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created earlier in the same run."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def pyramid_materialized(
@@ -115,37 +105,38 @@ def pyramid_materialized(
 ) -> DataFrame:
     """The pyramid with every level stored as partition ``res=r`` of ``out_path``.
 
-    Level ``r`` is computed only from the stored level ``r + 1``, so memory
-    holds one level at a time and each level's lineage starts at storage.
-    A level whose folder already holds a completed write is not recomputed, so
-    a stopped run resumes at the first missing level.  Returns the stored
-    table read back.
+    The base cells are staged once, partitioned by level, in a hidden folder of
+    ``out_path``.  Level ``r`` is then built from the staged base rows of level
+    ``r`` and the stored level ``r + 1`` only, so memory holds one level at a
+    time and each level's lineage starts at storage.  A level whose folder
+    holds a completed write is not recomputed, so a stopped run resumes at the
+    first missing level.  The staging folder is removed at the end; only the
+    level partitions remain.  Returns the stored table read back.
     """
     _check_agg(agg)
     from hexloom.operators.clean import at_finest_level
 
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
-    hconf = spark._jsc.hadoopConfiguration()
-
-    def done(r: int) -> bool:
-        p = jvm_path(f"{out_path}/res={r}/_SUCCESS")
-        return p.getFileSystem(hconf).exists(p)
-
-    def level_path(r: int) -> str:
-        return f"{out_path}/res={r}"
-
-    base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
-    span_row = base.agg(F.min("res").alias("lo"), F.max("res").alias("hi")).first()
+    stage = f"{out_path}/_base"
+    cols = [*keys, "h3index", "value"]
+    if not _exists(spark, f"{stage}/_SUCCESS"):
+        base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
+        base.repartition("res").write.mode("overwrite").partitionBy("res").parquet(stage)
+    staged = spark.read.parquet(stage)
+    span_row = staged.agg(F.min("res").alias("lo"), F.max("res").alias("hi")).first()
     if span_row is None or span_row["hi"] is None:
-        return spark.createDataFrame([], base.schema)
+        _delete_own(spark, stage)
+        return spark.createDataFrame([], "dataset string, h3index long, res int, value double").select(
+            *keys, "h3index", "res", "value"
+        )
     lo, hi = int(span_row["lo"]), int(span_row["hi"])
     bottom = lo if last_res is None else min(lo, last_res)
     for r in range(hi, bottom - 1, -1):
-        if done(r):
+        if _exists(spark, f"{out_path}/res={r}/_SUCCESS"):
             continue
-        here = base.filter(F.col("res") == r).select(*keys, "h3index", "value")
+        here = staged.filter(F.col("res") == r).select(*cols)
         if last_res is not None and last_res <= r < hi:
-            prev = spark.read.parquet(level_path(r + 1)).select(*keys, "h3index", "value")
+            prev = spark.read.parquet(f"{out_path}/res={r + 1}").select(*cols)
             here = here.unionByName(rollup(prev, r, agg, keys))
-        here.write.mode("overwrite").parquet(level_path(r))
+        here.write.mode("overwrite").parquet(f"{out_path}/res={r}")
+    _delete_own(spark, stage)
     return spark.read.parquet(out_path).select(*keys, "h3index", F.col("res").cast("int"), "value")
