@@ -117,7 +117,17 @@ def _point_cell(lat: pd.Series, lng: pd.Series, res: pd.Series) -> pd.Series:
     return pd.Series(out).where(ok & (out != 0), None).astype("Int64")
 
 
+def _quad_area(*cols: pd.Series) -> pd.Series:
+    from hexloom.functions import h3core
+
+    arr = np.stack([c.to_numpy(dtype=float, na_value=np.nan) for c in cols], axis=1)
+    lat = arr[:, 0::2]
+    lng = arr[:, 1::2]
+    return pd.Series(h3core.spherical_polygon_area_km2(lat, lng))
+
+
 _area_udf = _udf(_area, T.DoubleType())
+_quad_udf = _udf(_quad_area, T.DoubleType())
 _max_edge_udf = _udf(_max_edge, T.DoubleType())
 _centroid_udf = _udf(_centroid, T.StructType([T.StructField("lng", T.DoubleType()), T.StructField("lat", T.DoubleType())]))
 _boundary_udf = _udf(_boundary, T.ArrayType(T.ArrayType(T.DoubleType())))
@@ -152,3 +162,8 @@ def point_to_cell(lat, lng, res) -> Column:
     """The cell at ``res`` containing a point; longitudes wrap modulo 360, latitudes clamp to the poles."""
     r = F.lit(res) if not isinstance(res, (Column, str)) else _c(res)
     return _point_udf(_c(lat).cast("double"), _c(lng).cast("double"), r.cast("int"))
+
+
+def quad_area_km2(lat1, lng1, lat2, lng2, lat3, lng3, lat4, lng4) -> Column:
+    """Spherical area in km^2 of a quadrilateral with great-circle edges (corners in order)."""
+    return _quad_udf(*[_c(x).cast("double") for x in (lat1, lng1, lat2, lng2, lat3, lng3, lat4, lng4)])

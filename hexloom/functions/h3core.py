@@ -988,3 +988,46 @@ def children_of(cells) -> np.ndarray:
 def res0_cells() -> np.ndarray:
     b = np.arange(122, dtype=np.int64)
     return (np.int64(1) << 59) | (b << 45) | _LOW45
+
+
+# Sample spacing (degrees at level 0) of :func:`sample_cover`; the smallest
+# inradius of any cell at level r is about 6.9 * 7^(-r/2) degrees.
+COVER_SAMPLE_DEG_AT_RES0 = 3.0
+
+
+def sample_cover(west: float, south: float, east: float, north: float, res: int) -> np.ndarray:
+    """All cells at ``res`` whose centres lie in a longitude/latitude box.
+
+    The box is sampled on rows and columns spaced below half the smallest
+    inradius at ``res`` (box edges included), so every cell whose centre is
+    inside contains a sample; candidates are then filtered by their centres.
+    """
+    if not (east >= west and north >= south):
+        return np.zeros(0, np.int64)
+    step = COVER_SAMPLE_DEG_AT_RES0 * 7.0 ** (-res / 2.0)
+    n_rows = int(math.ceil((north - south) / step)) + 1
+    lats = np.linspace(south, north, n_rows) if n_rows > 1 else np.array([south])
+    n_cols = np.maximum(np.ceil((east - west) * np.cos(np.radians(lats)) / step).astype(np.int64) + 1, 2)
+    lat_s = np.repeat(lats, n_cols)
+    frac = np.concatenate([np.linspace(0.0, 1.0, m) for m in n_cols])
+    lng_s = west + (east - west) * frac
+    cand = np.unique(latlng_to_cell(lat_s, lng_s, res))
+    cand = cand[cand != 0]
+    la, ln = cell_to_latlng(cand)
+    keep = (ln >= west) & (ln <= east) & (la >= south) & (la <= north)
+    return cand[keep]
+
+
+def spherical_polygon_area_km2(lat_deg: np.ndarray, lng_deg: np.ndarray) -> np.ndarray:
+    """Area of polygons with great-circle edges, rows of vertices in order, as a fan from vertex 0."""
+    lat = np.radians(np.asarray(lat_deg, float))
+    lng = np.radians(np.asarray(lng_deg, float))
+    total = np.zeros(lat.shape[0])
+    for t in range(1, lat.shape[1] - 1):
+        a = _haversine(lat[:, 0], lng[:, 0], lat[:, t], lng[:, t])
+        b = _haversine(lat[:, t], lng[:, t], lat[:, t + 1], lng[:, t + 1])
+        c = _haversine(lat[:, t + 1], lng[:, t + 1], lat[:, 0], lng[:, 0])
+        s = (a + b + c) / 2.0
+        total += 4.0 * np.arctan(np.sqrt(np.clip(
+            np.tan(s / 2.0) * np.tan((s - a) / 2.0) * np.tan((s - b) / 2.0) * np.tan((s - c) / 2.0), 0.0, None)))
+    return total * EARTH_RADIUS_KM * EARTH_RADIUS_KM

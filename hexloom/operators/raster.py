@@ -10,8 +10,11 @@ are dropped by their identity ``(raster_id, band, col_off, row_off)``.
 
 from __future__ import annotations
 
+import numpy as _np
+import pandas as _pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as _T
 
 BLOCK_KEY = ["raster_id", "band", "col_off", "row_off"]
 
@@ -161,3 +164,145 @@ def block_problems(blocks: DataFrame, headers: DataFrame) -> DataFrame:
     )
     out = agg.select(*BLOCK_KEY, F.array_sort(F.filter(codes, lambda x: x.isNotNull())).alias("problems"))
     return out.filter(F.size("problems") > 0)
+
+
+# ---------------------------------------------------------------------------
+# Rasters to cells
+
+CELL_SCHEMA = _T.StructType(
+    [
+        _T.StructField("raster_id", _T.StringType()),
+        _T.StructField("h3index", _T.LongType()),
+        _T.StructField("value", _T.DoubleType()),
+    ]
+)
+
+
+def _block_cells(pdf_iter):
+    """Per block: cells at the block's level whose centre pixel lies in the block (and window).
+
+    Pixel ownership is the floor of the whole raster's inverse affine at the
+    cell centre, so a cell belongs to exactly one block whatever the blocking.
+    """
+    from hexloom.functions import h3core
+
+    for pdf in pdf_iter:
+        out_r, out_c, out_v = [], [], []
+        for row in pdf.itertuples(index=False):
+            t = row.transform
+            a, b, c, d, e, f = (float(t[k]) for k in ("a", "b", "c", "d", "e", "f"))
+            c0, r0, bw, bh = int(row.col_off), int(row.row_off), int(row.block_width), int(row.block_height)
+            lo_c, hi_c = max(c0, int(row.win_c0)), min(c0 + bw, int(row.win_c1))
+            lo_r, hi_r = max(r0, int(row.win_r0)), min(r0 + bh, int(row.win_r1))
+            lo_c, lo_r = max(lo_c, 0), max(lo_r, 0)
+            hi_c, hi_r = min(hi_c, int(row.width)), min(hi_r, int(row.height))
+            if hi_c <= lo_c or hi_r <= lo_r:
+                continue
+            cols = _np.array([lo_c, hi_c, hi_c, lo_c], float)
+            rows = _np.array([lo_r, lo_r, hi_r, hi_r], float)
+            lng = a * cols + b * rows + c
+            lat = d * cols + e * rows + f
+            cells = h3core.sample_cover(lng.min(), lat.min(), lng.max(), lat.max(), int(row.res))
+            if len(cells) == 0:
+                continue
+            cl, cn = h3core.cell_to_latlng(cells)
+            det = a * e - b * d
+            colf = (e * (cn - c) - b * (cl - f)) / det
+            rowf = (-d * (cn - c) + a * (cl - f)) / det
+            ci = _np.floor(colf).astype(_np.int64)
+            ri = _np.floor(rowf).astype(_np.int64)
+            inside = (ci >= lo_c) & (ci < hi_c) & (ri >= lo_r) & (ri < hi_r)
+            if not inside.any():
+                continue
+            vals = _np.asarray(row.values, float)
+            idx = (ri[inside] - r0) * bw + (ci[inside] - c0)
+            ok = (idx >= 0) & (idx < len(vals))
+            out_r.append(_np.full(int(ok.sum()), row.raster_id, dtype=object))
+            out_c.append(cells[inside][ok])
+            out_v.append(vals[idx[ok]])
+        if out_c:
+            yield _pd.DataFrame(
+                {"raster_id": _np.concatenate(out_r), "h3index": _np.concatenate(out_c), "value": _np.concatenate(out_v)}
+            )
+        else:
+            yield _pd.DataFrame({"raster_id": [], "h3index": _np.zeros(0, _np.int64), "value": _np.zeros(0)})
+
+
+def sample_to_cells(blocks: DataFrame, headers: DataFrame, res=None, windows: DataFrame | None = None) -> DataFrame:
+    """Cells of each raster at its level, valued by the pixel under their centre.
+
+    ``blocks`` are band-1 blocks (each identity once).  ``res`` is one level
+    for all rasters or ``None`` to use a ``res`` column of ``headers``.
+    ``windows`` (``raster_id, col_off, row_off, win_width, win_height``)
+    restricts the cells to pixels inside those windows.  Returns
+    ``(raster_id, h3index, value)`` with nodata and absent pixels left out
+    (NaN nodata matches NaN); other values stay as stored.
+    """
+    from hexloom.functions.geo import ship_package
+
+    ship_package()
+    h = headers.select(
+        "raster_id", "height", "width", "transform", "nodata", (F.lit(res) if res is not None else F.col("res")).alias("res")
+    )
+    j = blocks.join(h, "raster_id")
+    if windows is not None:
+        w = windows.select(
+            "raster_id",
+            F.col("col_off").alias("win_c0"),
+            F.col("row_off").alias("win_r0"),
+            (F.col("col_off") + F.col("win_width")).alias("win_c1"),
+            (F.col("row_off") + F.col("win_height")).alias("win_r1"),
+        )
+        j = j.join(w, "raster_id").filter(
+            (F.col("win_c0") < F.col("col_off") + F.col("block_width"))
+            & (F.col("win_c1") > F.col("col_off"))
+            & (F.col("win_r0") < F.col("row_off") + F.col("block_height"))
+            & (F.col("win_r1") > F.col("row_off"))
+        )
+    else:
+        j = j.withColumns({"win_c0": F.lit(0), "win_r0": F.lit(0), "win_c1": F.col("width"), "win_r1": F.col("height")})
+    j = j.select(
+        "raster_id", "col_off", "row_off", "block_width", "block_height", "values",
+        "height", "width", "transform", "res", "win_c0", "win_r0", "win_c1", "win_r1",
+    )
+    cells = j.mapInPandas(_block_cells, CELL_SCHEMA)
+    nd = h.select("raster_id", "nodata")
+    return cells.join(nd, "raster_id").filter(~is_nodata(F.col("value"), F.col("nodata"))).select(
+        "raster_id", "h3index", "value"
+    )
+
+
+def raster_levels(headers: DataFrame) -> DataFrame:
+    """Each raster's level: the one whose cell at the raster centre best matches the centre pixel's area.
+
+    Returns ``(raster_id, res, pixel_km2, cell_km2)``; exact ties go to the finer level.
+    """
+    from hexloom.functions import geo
+
+    t = F.col("transform")
+    cx = F.col("width") / 2.0
+    cy = F.col("height") / 2.0
+    lng = t["a"] * cx + t["b"] * cy + t["c"]
+    lat = t["d"] * cx + t["e"] * cy + t["f"]
+    px, py = F.floor(cx), F.floor(cy)
+
+    def corner(dc, dr):
+        col, row = px + dc, py + dr
+        return (t["d"] * col + t["e"] * row + t["f"], t["a"] * col + t["b"] * row + t["c"])
+
+    quad = [corner(0, 0), corner(1, 0), corner(1, 1), corner(0, 1)]
+    base = headers.select(
+        "raster_id",
+        lat.alias("__lat"),
+        lng.alias("__lng"),
+        geo.quad_area_km2(*[x for p in quad for x in p]).alias("pixel_km2"),
+    )
+    lv = base.withColumn("res", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    lv = lv.withColumn("__cell", geo.point_to_cell(F.col("__lat"), F.col("__lng"), F.col("res")))
+    lv = lv.withColumn("cell_km2", geo.cell_area_km2("__cell"))
+    lv = lv.withColumn("__diff", F.abs(F.col("cell_km2") - F.col("pixel_km2")))
+    best = lv.groupBy("raster_id").agg(
+        F.min_by(F.struct("res", "cell_km2", "pixel_km2"), F.struct(F.col("__diff"), -F.col("res"))).alias("b")
+    )
+    return best.select("raster_id", F.col("b.res").cast("int").alias("res"), F.col("b.pixel_km2").alias("pixel_km2"),
+                       F.col("b.cell_km2").alias("cell_km2"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexloom.functions import cells as C
 from hexloom.operators import raster as rs
+from hexloom.operators import rollup as ru
 from hexloom.plans.io import read_table
 from hexloom.session import work_dir
 
@@ -44,3 +46,120 @@ def raster_block_validation(spark: SparkSession, path: str) -> DataFrame:
         work_dir(spark, "block-quarantine")
     )
     return bad
+
+
+def _band1(spark: SparkSession, path: str) -> DataFrame:
+    return rs.band_blocks(_blocks(spark, path))
+
+
+def raster_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Each raster's level: cell area nearest the pixel area at the raster centre."""
+    return rs.raster_levels(_headers(spark, path))
+
+
+def raster_to_cells(spark: SparkSession, path: str, res: int = 8) -> DataFrame:
+    """Cells at ``res`` sampled from every raster's band 1 at their centres."""
+    return rs.sample_to_cells(_band1(spark, path), _headers(spark, path), res)
+
+
+def _ingest_base(spark: SparkSession, path: str, windows: DataFrame | None = None) -> DataFrame:
+    headers = _headers(spark, path)
+    levels = rs.raster_levels(headers).select("raster_id", "res")
+    cells = rs.sample_to_cells(_band1(spark, path), headers.join(levels, "raster_id"), None, windows)
+    positive = F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") > 0)
+    return cells.filter(positive).withColumn("res", C.resolution(F.col("h3index")))
+
+
+def _write_cells(df: DataFrame, out: str) -> None:
+    spark = df.sparkSession
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.repartition("raster_id", "res").write.mode("overwrite").partitionBy("raster_id", "res").parquet(out)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def raster_ingest(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:
+    """Rasters to cleaned cells at their own levels plus overviews, written by raster and level."""
+    base = _ingest_base(spark, path)
+    cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
+    out = work_dir(spark, "raster-cells")
+    _write_cells(cells, out)
+    return spark.read.parquet(out).select("raster_id", "h3index", F.col("res").cast("int"), "value")
+
+
+def raster_ingest_windowed(
+    spark: SparkSession, path: str, splits: int = 2, last_res: int | None = None, agg: str = "mean"
+) -> DataFrame:
+    """The raster ingest window by window with stored windows and levels; resumable.
+
+    Each window's cells are those whose centre pixel lies in the window, so no
+    cell is produced twice and the result does not depend on ``splits``.
+    """
+    headers = _headers(spark, path)
+    wins = rs.windows(headers, splits)
+    stage = work_dir(spark, "raster-windows")
+    grid = max(int(splits), 1)
+    for i in range(grid):
+        for j in range(grid):
+            target = f"{stage}/_win_{i}_{j}"
+            if ru._exists(spark, f"{target}/_SUCCESS"):
+                continue
+            w = wins.filter((F.col("i") == i) & (F.col("j") == j))
+            _ingest_base(spark, path, w).write.mode("overwrite").parquet(target)
+    base = spark.read.parquet(f"{stage}/_win_*")
+    levels = work_dir(spark, "raster-levels")
+    cells = ru.pyramid_materialized(spark, base, last_res, agg, levels, keys=("raster_id",))
+    out = work_dir(spark, "raster-cells")
+    _write_cells(cells, out)
+    return spark.read.parquet(out).select("raster_id", "h3index", F.col("res").cast("int"), "value")
+
+
+def raster_publish(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:
+    """Each raster ingested, stored as a served table laid out by level and tile, and catalogued."""
+    from hexloom.operators import catalog as cat
+    from hexloom.sources import tables as tbl
+
+    headers = _headers(spark, path)
+    base = _ingest_base(spark, path)
+    cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
+    root = work_dir(spark, "served")
+    table = F.regexp_replace(F.col("raster_id"), "-", "_")
+    served = cells.withColumn("h3_table_name", table)
+    keyed = tbl.with_tile_key(served, 5)
+    (
+        keyed.repartitionByRange("h3_table_name", "res", "tile", "h3index")
+        .sortWithinPartitions("h3_table_name", "res", "tile", "h3index")
+        .write.mode("overwrite")
+        .partitionBy("h3_table_name", "res")
+        .parquet(root)
+    )
+    stored = spark.read.parquet(root)
+    entries = stored.groupBy("h3_table_name").agg(
+        F.min("res").cast("int").alias("min_res"),
+        F.max("res").cast("int").alias("max_res"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    names = headers.select(
+        F.regexp_replace("raster_id", "-", "_").alias("h3_table_name"),
+        F.regexp_extract(F.col("path"), r"([^/\\]+?)(\.[^./\\]*)?$", 1).alias("name"),
+    )
+    fresh = entries.join(names, "h3_table_name").select(
+        "h3_table_name",
+        F.lit("value").alias("column_name"),
+        "min_res",
+        "max_res",
+        "min_value",
+        "max_value",
+        "name",
+        F.lit(None).cast("string").alias("description"),
+        F.lit(None).cast("string").alias("unit"),
+    )
+    meta = read_table(spark, path, "layer_meta")
+    kept = meta.join(fresh.select("h3_table_name", "column_name"), ["h3_table_name", "column_name"], "left_anti")
+    kept.select(*cat.CATALOG_FIELDS).unionByName(fresh.select(*cat.CATALOG_FIELDS)).write.mode("overwrite").parquet(
+        work_dir(spark, "catalog")
+    )
+    return fresh
