@@ -15,19 +15,25 @@ from pyspark.sql import types as T
 
 RAW_SCHEMA = T.StructType([T.StructField("h3index", T.StringType()), T.StructField("value", T.DoubleType())])
 HEADER = "h3index,value"
+# Token the parser reports for an unquoted empty field; it cannot occur in text,
+# so quoted empty strings stay distinct from nulls.
+NULL_TOKEN = "\u0000"
 
 
 def read_cell_csv(spark: SparkSession, path: str, header: bool, dataset: str | None = None) -> DataFrame:
     """Read one folder of two-column cell CSV as ``(dataset, h3index string, value double)``.
 
     ``header`` says whether the files start with a header line, which is then
-    skipped; without one every line is data.
+    skipped; without one every line is data.  An unquoted empty field is
+    null; a quoted empty field (``""``) is the empty string.
     """
     df = (
         spark.read.schema(RAW_SCHEMA)
         .option("header", str(bool(header)).lower())
         .option("mode", "PERMISSIVE")
         .option("nanValue", "NaN")
+        .option("nullValue", NULL_TOKEN)
+        .option("emptyValue", "")
         .csv(path)
     )
     return df.select(F.lit(dataset).cast("string").alias("dataset"), "h3index", "value")
