@@ -19,8 +19,14 @@ from hexloom.functions import cells as C
 
 
 def drop_null_lines(lines: DataFrame) -> DataFrame:
-    """Lines with no null in any column; NaN and junk text stay."""
-    return lines.dropna(how="any")
+    """Lines with no null in any column; NaN and junk text stay.
+
+    ``DataFrame.dropna`` would also drop NaN, so nulls are tested explicitly.
+    """
+    cond = F.lit(True)
+    for c in lines.columns:
+        cond = cond & F.col(c).isNotNull()
+    return lines.filter(cond)
 
 
 def canonical_cells(lines: DataFrame, id_col: str = "h3index", value_col: str = "value") -> DataFrame:

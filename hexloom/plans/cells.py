@@ -17,6 +17,7 @@ from hexloom.operators import compact as cp
 from hexloom.operators import layers as ly
 from hexloom.operators import rollup as ru
 from hexloom.operators import tiles as tl
+from hexloom.plans import cell_sql as Q
 from hexloom.plans.io import read_table
 from hexloom.session import work_dir
 from hexloom.sources import csv as csv_io
@@ -218,3 +219,132 @@ def cell_jdbc(spark: SparkSession, path: str, dataset: str = "population_count_r
     driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     jdbc_io.write_cells_jdbc(cells, url, "CELLS", **driver)
     return jdbc_io.read_level_jdbc(spark, url, "CELLS", res, **driver)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+CELL_LINES_WITHOUT_NULLS_SQL = (
+    "SELECT dataset, h3index, value FROM cell_rows "
+    "WHERE dataset IS NOT NULL AND h3index IS NOT NULL AND value IS NOT NULL"
+)
+
+CANONICAL_CELL_LINES_SQL = f"SELECT {Q.cell_of('h3index')} AS h3index, value FROM cell_rows"
+
+POSITIVE_CELL_LINES_SQL = "SELECT dataset, h3index, value FROM cell_rows WHERE value > 0 AND NOT isnan(value)"
+
+LARGEST_VALUE_PER_CELL_SQL = f"""
+SELECT dataset, cell AS h3index,
+       coalesce(max(value) FILTER (WHERE NOT isnan(value)), max(value) FILTER (WHERE isnan(value))) AS value
+FROM (SELECT dataset, {Q.cell_of('h3index')} AS cell, value FROM cell_rows)
+WHERE cell IS NOT NULL GROUP BY dataset, cell
+"""
+
+CLEAN_CELLS_SQL = f"WITH {Q.clean_cells_cte()} SELECT dataset, h3index, res, value FROM clean"
+
+ID_TEXT_FORMS_SQL = f"""
+SELECT raw, cell IS NOT NULL AS valid, cell AS h3index, CASE WHEN cell IS NOT NULL THEN {Q.hex_text('cell')} END AS hex
+FROM (SELECT raw, {Q.cell_of('raw')} AS cell FROM (SELECT DISTINCT h3index AS raw FROM cell_rows WHERE h3index IS NOT NULL))
+"""
+
+CELL_RESOLUTIONS_SQL = f"""
+SELECT DISTINCT cell AS h3index, {Q.res_of('cell')}::INTEGER AS res
+FROM (SELECT {Q.cell_of('h3index')} AS cell FROM cell_rows) WHERE cell IS NOT NULL
+"""
+
+SERVED_CELL_PARENTS_SQL = f"SELECT h3index, {Q.parent('h3index', '5')} AS parent FROM (SELECT DISTINCT h3index FROM layer_cells)"
+
+
+def _rollup_sql(measure: str, res: int = 5) -> str:
+    return (
+        f"WITH {Q.clean_cells_cte()}, {Q.finest_cte()} "
+        f"SELECT dataset, {Q.parent('h3index', str(res))} AS h3index, {measure}::DOUBLE AS value "
+        f"FROM finest WHERE res >= {res} GROUP BY 1, 2"
+    )
+
+
+ROLLUP_SUM_TO_5_SQL = _rollup_sql("sum(value)")
+ROLLUP_MEAN_TO_5_SQL = _rollup_sql("avg(value)")
+ROLLUP_COUNT_TO_5_SQL = _rollup_sql("count(*)")
+
+
+def _pyramid_sql(measure: str, last: int = 0) -> str:
+    ctes = [Q.clean_cells_cte(), Q.finest_cte()]
+    for r in range(15, last - 1, -1):
+        base = f"SELECT dataset, h3index, value FROM finest WHERE res = {r}"
+        if r < 15:
+            up = (
+                f"SELECT dataset, {Q.parent('h3index', str(r))} AS h3index, {measure}::DOUBLE AS value "
+                f"FROM l{r + 1} GROUP BY 1, 2"
+            )
+            base = f"{base} UNION ALL {up}"
+        ctes.append(f"l{r} AS ({base})")
+    union = " UNION ALL ".join(f"SELECT dataset, h3index, {r} AS res, value FROM l{r}" for r in range(15, last - 1, -1))
+    return f"WITH {', '.join(ctes)} SELECT dataset, h3index, res::INTEGER AS res, value FROM ({union})"
+
+
+MEAN_PYRAMID_TO_0_SQL = _pyramid_sql("avg(value)")
+
+DATASET_QUALITY_SQL = f"""
+WITH p AS (SELECT dataset, h3index, value, {Q.cell_of('h3index')} AS cell FROM cell_rows),
+lines AS (
+  SELECT dataset, count(*) AS n_lines,
+         count(*) FILTER (WHERE h3index IS NULL) AS n_null_id,
+         count(*) FILTER (WHERE h3index IS NOT NULL AND cell IS NULL) AS n_invalid_id,
+         count(*) FILTER (WHERE value IS NULL) AS n_null_value,
+         count(*) FILTER (WHERE isnan(value)) AS n_nan,
+         count(*) FILTER (WHERE value <= 0) AS n_nonpositive,
+         min({Q.res_of('cell')})::INTEGER AS min_res, max({Q.res_of('cell')})::INTEGER AS max_res
+  FROM p GROUP BY dataset),
+dist AS (SELECT dataset, count(*) AS n_distinct FROM (SELECT DISTINCT dataset, h3index, value FROM cell_rows) GROUP BY dataset),
+cells AS (SELECT dataset, count(*) AS n_cells, count(*) FILTER (WHERE nv >= 2) AS n_conflicts
+          FROM (SELECT dataset, cell, count(DISTINCT value) AS nv FROM p WHERE cell IS NOT NULL GROUP BY 1, 2) GROUP BY dataset)
+SELECT l.dataset, n_lines, n_null_id, n_invalid_id, n_null_value, n_nan, n_nonpositive, n_lines - d.n_distinct AS n_repeated,
+       coalesce(c.n_cells, 0) AS n_cells, coalesce(c.n_conflicts, 0) AS n_conflicts, min_res, max_res
+FROM lines l JOIN dist d ON l.dataset = d.dataset LEFT JOIN cells c ON l.dataset = c.dataset
+"""
+
+_FIRST_TWO = "(SELECT dataset FROM (SELECT DISTINCT dataset FROM cell_rows) ORDER BY dataset LIMIT 1 OFFSET {k})"
+
+CELL_FILE_DIFF_SQL = f"""
+WITH {Q.clean_cells_cte()},
+o AS (SELECT h3index, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=0)}),
+n AS (SELECT h3index, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=1)})
+SELECT coalesce(o.h3index, n.h3index) AS h3index,
+       CASE WHEN o.h3index IS NULL THEN 'added' WHEN n.h3index IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       o.value AS old_value, n.value AS new_value
+FROM o FULL OUTER JOIN n ON o.h3index = n.h3index
+WHERE o.h3index IS NULL OR n.h3index IS NULL OR o.value <> n.value
+"""
+
+CELL_FILE_OVERLAY_SQL = f"""
+WITH {Q.clean_cells_cte()},
+a AS (SELECT {Q.parent('h3index', '5')} AS p, sum(value) AS v, count(*) AS n FROM clean
+      WHERE dataset = {_FIRST_TWO.format(k=0)} AND res >= 5 GROUP BY 1),
+b AS (SELECT {Q.parent('h3index', '5')} AS p, sum(value) AS v, count(*) AS n FROM clean
+      WHERE dataset = {_FIRST_TWO.format(k=1)} AND res >= 5 GROUP BY 1)
+SELECT a.p AS h3index, a.v AS value_a, b.v AS value_b, a.n AS n_a, b.n AS n_b FROM a JOIN b ON a.p = b.p
+"""
+
+CELL_TABLE_AFTER_MERGE_SQL = f"""
+WITH {Q.clean_cells_cte()},
+o AS (SELECT h3index, res, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=0)}),
+n AS (SELECT h3index, res, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=1)})
+SELECT h3index, res, value, 'new' AS source FROM n
+UNION ALL SELECT h3index, res, value, 'old' AS source FROM o WHERE h3index NOT IN (SELECT h3index FROM n)
+"""
+
+CLEAN_CELLS_AS_CSV_SQL = f"WITH {Q.clean_cells_cte()} SELECT dataset, h3index, value FROM clean"
+
+LOADED_CELL_FILE_SQL = f"""
+SELECT cell AS h3index, value, {Q.res_of('cell')}::INTEGER AS res
+FROM (SELECT {Q.cell_of('h3index')} AS cell, value FROM cell_rows WHERE dataset = 'population_count_r10')
+WHERE cell IS NOT NULL
+"""
+
+LOADED_LEVEL_10_SQL = f"""
+SELECT cell AS h3index, CASE WHEN NOT isnan(value) THEN value END AS value, {Q.res_of('cell')}::INTEGER AS res
+FROM (SELECT {Q.cell_of('h3index')} AS cell, value FROM cell_rows WHERE dataset = 'population_count_r10')
+WHERE cell IS NOT NULL AND {Q.res_of('cell')} = 10
+"""
+
+COMPACT_OR_EXPANDED_BASE_SQL = f"WITH {Q.clean_cells_cte()}, {Q.finest_cte()} SELECT dataset, h3index, value FROM finest"

@@ -163,3 +163,69 @@ def raster_publish(spark: SparkSession, path: str, last_res: int | None = None,
         work_dir(spark, "catalog")
     )
     return fresh
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+_BAND1_PIXELS = """
+px AS (SELECT raster_id, (row_off + (k - 1) // block_width)::INTEGER AS row,
+              (col_off + (k - 1) % block_width)::INTEGER AS col, "values"[k] AS value
+       FROM (SELECT DISTINCT ON (raster_id, band, col_off, row_off) * FROM raster_blocks WHERE band = 1),
+            LATERAL (SELECT unnest(range(1, len("values") + 1)) AS k))
+"""
+
+RASTER_WINDOWS_4_SQL = """
+WITH g AS (SELECT raster_id, height, width, transform, ceil(height / 4)::INTEGER AS hs, ceil(width / 4)::INTEGER AS ws,
+                  i, j FROM raster_headers, range(4) a(i), range(4) b(j)),
+w AS (SELECT *, (i * ws)::INTEGER AS col_off, (j * hs)::INTEGER AS row_off FROM g)
+SELECT raster_id, i::INTEGER AS i, j::INTEGER AS j, col_off, row_off,
+       least(ws, width - col_off)::INTEGER AS win_width, least(hs, height - row_off)::INTEGER AS win_height,
+       {'a': transform.a, 'b': transform.b, 'c': transform.c + transform.a * col_off + transform.b * row_off,
+        'd': transform.d, 'e': transform.e, 'f': transform.f + transform.d * col_off + transform.e * row_off} AS transform
+FROM w WHERE col_off < width AND row_off < height
+"""
+
+UNMASKED_PIXELS_SQL = f"""
+WITH {_BAND1_PIXELS}
+SELECT px.raster_id, row, col, value FROM px JOIN raster_headers h ON px.raster_id = h.raster_id
+WHERE NOT coalesce(CASE WHEN isnan(h.nodata) THEN isnan(value) ELSE value = h.nodata END, false)
+"""
+
+BAND1_PIXELS_SQL = f"WITH {_BAND1_PIXELS} SELECT raster_id, row, col, value FROM px"
+
+RASTER_PROFILE_SQL = f"""
+WITH {_BAND1_PIXELS},
+k AS (SELECT px.raster_id, value,
+             coalesce(CASE WHEN isnan(h.nodata) THEN isnan(value) ELSE value = h.nodata END, false) AS nd
+      FROM px JOIN raster_headers h ON px.raster_id = h.raster_id),
+a AS (SELECT raster_id, count(*) AS n_pixels, count(*) FILTER (WHERE nd) AS n_nodata,
+             count(*) FILTER (WHERE isnan(value) AND NOT nd) AS n_nan,
+             count(*) FILTER (WHERE NOT nd AND NOT isnan(value)) AS n_valid,
+             min(value) FILTER (WHERE NOT nd AND NOT isnan(value)) AS min_value,
+             max(value) FILTER (WHERE NOT nd AND NOT isnan(value)) AS max_value,
+             avg(value) FILTER (WHERE NOT nd AND NOT isnan(value)) AS mean_value
+      FROM k GROUP BY raster_id)
+SELECT h.raster_id, coalesce(n_pixels, 0) AS n_pixels, coalesce(n_nodata, 0) AS n_nodata, coalesce(n_nan, 0) AS n_nan,
+       coalesce(n_valid, 0) AS n_valid, min_value, max_value, mean_value,
+       coalesce(n_pixels, 0) / (h.height::DOUBLE * h.width) AS coverage
+FROM raster_headers h LEFT JOIN a ON h.raster_id = a.raster_id
+"""
+
+FAULTY_BLOCKS_SQL = """
+WITH b AS (SELECT rb.*, h.height, h.width, h.band_count, h.raster_id IS NOT NULL AS known
+           FROM raster_blocks rb LEFT JOIN raster_headers h ON rb.raster_id = h.raster_id),
+g AS (SELECT b.raster_id, b.band, b.col_off, b.row_off, count(*) AS n,
+             count(DISTINCT (b.block_width, b.block_height, b."values")) AS nd,
+             bool_or(NOT known) AS unknown_raster,
+             bool_or(known AND (band < 1 OR band > band_count)) AS bad_band,
+             bool_or(col_off < 0 OR row_off < 0 OR (known AND (col_off + block_width > width OR row_off + block_height > height))) AS oob,
+             bool_or(len("values") <> block_width * block_height) AS bad_length
+      FROM b GROUP BY 1, 2, 3, 4),
+p AS (SELECT raster_id, band, col_off, row_off, list_sort(list_filter([
+        CASE WHEN unknown_raster THEN 'unknown_raster' END, CASE WHEN bad_band THEN 'bad_band' END,
+        CASE WHEN oob THEN 'out_of_bounds' END, CASE WHEN bad_length THEN 'bad_length' END,
+        CASE WHEN n > 1 THEN 'repeated' END, CASE WHEN nd > 1 THEN 'conflict' END], lambda x: x IS NOT NULL)) AS problems
+      FROM g)
+SELECT * FROM p WHERE len(problems) > 0
+"""

@@ -10,6 +10,7 @@ from hexloom.operators import catalog as cat
 from hexloom.operators import layers as ly
 from hexloom.operators import requests as rq
 from hexloom.operators import tiles as tl
+from hexloom.plans import cell_sql as Q
 from hexloom.plans.io import read_table
 from hexloom.session import work_dir
 from hexloom.sources import tables as tbl
@@ -269,3 +270,151 @@ def layout_by_tile(spark: SparkSession, path: str, step: int = 5, top: int | Non
     cols = ["h3index", "res", "tile"] + tl.value_columns(layer)
     back = spark.read.parquet(out)
     return back.select(*[F.col(c).cast(keyed.schema[c].dataType) for c in cols])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+_COLS = ", ".join(f"'{c}'" for c in Q.LAYER_COLUMNS)
+_OK_REQUESTS = f"""
+ok AS (SELECT DISTINCT t AS tile_id, column_name FROM (
+  SELECT {Q.hex_cell_of('tile')} AS t, table_name, column_name FROM tile_requests)
+  WHERE t IS NOT NULL AND table_name = 'layer_cells' AND column_name IN ({_COLS}))
+"""
+_LAYER_TILES = f"lt AS (SELECT *, {Q.parent('h3index', 'res - 5')} AS tile_id FROM layer_cells WHERE res >= 5)"
+
+REQUESTED_TILE_ROWS_SQL = f"""
+WITH {_OK_REQUESTS}, {_LAYER_TILES}
+SELECT {Q.hex_text('ok.tile_id')} AS tile, ok.column_name, lt.h3index,
+       {Q.pick_layer_column('ok.column_name', Q.LAYER_COLUMNS)} AS value
+FROM ok JOIN lt ON ok.tile_id = lt.tile_id
+WHERE {Q.pick_layer_column('ok.column_name', Q.LAYER_COLUMNS)} IS NOT NULL
+"""
+
+_VALID_REQUESTS = f"""
+vr AS (SELECT DISTINCT ON (request_id) request_id, session_id, requested_at, t AS tile_id FROM (
+  SELECT *, {Q.hex_cell_of('tile')} AS t FROM tile_requests) WHERE t IS NOT NULL)
+"""
+
+REQUESTED_TILE_HIERARCHY_SQL = f"""
+WITH {_VALID_REQUESTS}
+SELECT DISTINCT {Q.hex_text('tile_id')} AS tile, {Q.res_of('tile_id')}::INTEGER AS zoom,
+       CASE WHEN {Q.res_of('tile_id')} > 0 THEN {Q.hex_text(Q.parent('tile_id', Q.res_of('tile_id') + ' - 1'))} END AS parent_tile
+FROM vr
+"""
+
+_UNPIVOT = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, tile_id, h3index, {c}::DOUBLE AS value FROM lt WHERE {c} IS NOT NULL"
+    for c in Q.LAYER_VALUE_COLUMNS
+)
+
+TILE_SIZES_PER_LEVEL_SQL = f"""
+WITH {_LAYER_TILES}, u AS ({_UNPIVOT}),
+per_tile AS (SELECT column_name, tile_id, count(*) AS n FROM u GROUP BY 1, 2)
+SELECT column_name, {Q.res_of('tile_id')}::INTEGER AS tile_res, count(*) AS n_tiles, sum(n)::BIGINT AS n_entries,
+       max(n)::BIGINT AS max_entries, sum(n) / count(*) AS mean_entries
+FROM per_tile GROUP BY 1, 2
+"""
+
+DECODED_TILE_ROWS_SQL = f"""
+WITH {_LAYER_TILES}, u AS ({_UNPIVOT})
+SELECT column_name, {Q.hex_text('tile_id')} AS tile, h3index, value FROM u
+"""
+
+EMPTY_TILE_REQUESTS_SQL = f"""
+WITH {_LAYER_TILES},
+req AS (SELECT DISTINCT ON (request_id) request_id, session_id, column_name, t AS tile_id FROM (
+  SELECT *, {Q.hex_cell_of('tile')} AS t FROM tile_requests)
+  WHERE t IS NOT NULL AND table_name = 'layer_cells' AND column_name IN ({_COLS})),
+filled AS (SELECT DISTINCT tile_id, c.column_name FROM lt, (SELECT unnest([{_COLS}]) AS column_name) c
+           WHERE {Q.pick_layer_column('c.column_name', Q.LAYER_COLUMNS)} IS NOT NULL)
+SELECT {Q.hex_text('r.tile_id')} AS tile, r.column_name, count(DISTINCT request_id) AS n_requests,
+       count(DISTINCT session_id) AS n_sessions
+FROM req r WHERE NOT EXISTS (SELECT 1 FROM filled f WHERE f.tile_id = r.tile_id AND f.column_name = r.column_name)
+GROUP BY 1, 2
+"""
+
+TOP_100_TILES_SQL = f"""
+WITH {_VALID_REQUESTS},
+pop AS (SELECT {Q.hex_text('tile_id')} AS tile, count(*) AS n_requests, count(DISTINCT session_id) AS n_sessions
+        FROM vr GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY n_requests DESC, tile ASC))::INTEGER AS rank, tile, n_requests, n_sessions
+FROM pop ORDER BY rank LIMIT 100
+"""
+
+CLEAN_REQUEST_LOG_SQL = f"""
+SELECT request_id, requested_at, logged_at, session_id, table_name, column_name, tile AS raw_tile,
+       CASE WHEN t IS NOT NULL THEN {Q.hex_text('t')} END AS tile, {Q.res_of('t')}::INTEGER AS tile_res,
+       (epoch_us(logged_at) - epoch_us(requested_at)) > 3600000000 AS late
+FROM (SELECT DISTINCT ON (request_id) *, {Q.hex_cell_of('tile')} AS t FROM tile_requests)
+"""
+
+HOURLY_TILE_DEMAND_SQL = f"""
+WITH {_VALID_REQUESTS}
+SELECT make_timestamptz((epoch_us(requested_at) // 3600000000) * 3600000000) AS hour,
+       {Q.res_of('tile_id')}::INTEGER AS tile_res, count(*) AS n_requests, count(DISTINCT session_id) AS n_sessions,
+       count(DISTINCT tile_id) AS n_tiles
+FROM vr GROUP BY 1, 2
+"""
+
+LAYER_CATALOG_SQL = (
+    "SELECT h3_table_name, max_res, min_res, max_value, min_value, description, unit, name, column_name FROM layer_meta"
+)
+
+_STATS_PARTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min(res) FILTER (WHERE ok)::INTEGER AS min_res, max(res) FILTER (WHERE ok)::INTEGER AS max_res, "
+    f"min(v) FILTER (WHERE ok) AS min_value, max(v) FILTER (WHERE ok) AS max_value, count(*) FILTER (WHERE ok) AS n_rows "
+    f"FROM (SELECT res, {c}::DOUBLE AS v, {c} IS NOT NULL AND NOT isnan({c}) AS ok FROM layer_cells)"
+    for c in Q.LAYER_VALUE_COLUMNS
+)
+LAYER_COLUMN_STATS_SQL = _STATS_PARTS
+
+LAYER_TABLE_COLUMNS_SQL = """
+SELECT c.table_name, c.column_name FROM information_schema.columns c
+WHERE c.table_name IN (SELECT DISTINCT h3_table_name FROM layer_meta) AND c.column_name <> 'h3index'
+"""
+
+LAYER_TILE_CONFIG_SQL = """
+SELECT h3_table_name, column_name, 0 AS min_tile_res, (max_res - 5)::INTEGER AS max_tile_res, max_res - 5 >= 0 AS servable,
+       '/' || h3_table_name || '/' || column_name || '/{h3index}' AS path_template
+FROM layer_meta
+"""
+
+REFRESHED_CATALOG_ENTRIES_SQL = f"""
+WITH s AS ({_STATS_PARTS}),
+e AS (SELECT column_name, count(*) AS n, any_value(description) AS description, any_value(unit) AS unit, any_value(name) AS name
+      FROM (SELECT DISTINCT column_name, description, unit, name FROM layer_meta WHERE h3_table_name = 'layer_cells')
+      GROUP BY column_name)
+SELECT 'layer_cells' AS h3_table_name, s.column_name, min_res, max_res, min_value, max_value,
+       CASE WHEN e.n = 1 THEN e.description END AS description, CASE WHEN e.n = 1 THEN e.unit END AS unit,
+       CASE WHEN e.n = 1 THEN e.name END AS name
+FROM s LEFT JOIN e ON s.column_name = e.column_name
+"""
+
+LEVEL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT res, '{c}' AS column_name, sum(n)::BIGINT AS n_rows, count(*) AS n_cells, sum(f)::BIGINT AS n_filled,
+       count(*) FILTER (WHERE n > 1) AS n_repeated_cells, min(lo) AS min_value, max(hi) AS max_value
+FROM (SELECT res, h3index, count(*) AS n, count({c}) AS f,
+             min({c}::DOUBLE) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS lo,
+             max({c}::DOUBLE) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS hi
+      FROM layer_cells GROUP BY res, h3index) GROUP BY res"""
+    for c in Q.LAYER_VALUE_COLUMNS
+)
+
+LAYER_BY_LEVEL_SQL = "SELECT h3index, res, population, elevation_m, rainfall_mm, tree_cover, night_lights, built_up FROM layer_cells"
+
+LAYER_BY_TILE_SQL = f"""
+SELECT h3index, res, {Q.parent('h3index', 'res - 5')} AS tile, population, elevation_m, rainfall_mm, tree_cover,
+       night_lights, built_up FROM layer_cells
+"""
+
+POPULATION_COLOURS_SQL = """
+WITH d AS (SELECT count(*) AS n, any_value(min_value) AS lo, any_value(max_value) AS hi
+           FROM (SELECT DISTINCT min_value, max_value FROM layer_meta
+                 WHERE h3_table_name = 'layer_cells' AND column_name = 'population'))
+SELECT h3index, res, population AS value,
+       CASE WHEN d.n = 1 AND d.lo IS NOT NULL AND d.hi IS NOT NULL AND NOT isnan(population) THEN
+         least(greatest(floor(CASE WHEN d.hi = d.lo THEN 0.5 ELSE (population - d.lo) / (d.hi - d.lo) END * 256), 0), 255)::INTEGER
+       END AS color_index
+FROM layer_cells, d WHERE population IS NOT NULL
+"""
