@@ -27,7 +27,8 @@ PENTAGON_BASE_CELLS = (4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117)
 TILE_DEPTH = 5
 MAX_CELLS_PER_TILE = 7 ** TILE_DEPTH
 
-_WS = r"[\s\x{1c}-\x{1f}]"
+# White space trimmed from id text: space, tab, line feed, vertical tab, form feed, carriage return.
+_WS_CHARS = " \t\n\x0b\x0c\r"
 _RES_MASK = 15 << 52
 # Bit 0 of every 3-bit digit group, for all 15 digits.
 _DIGIT_LOW_BITS = sum(1 << (3 * i) for i in range(15))
@@ -52,8 +53,8 @@ def _shr(c: Column, n) -> Column:
 
 
 def strip_ws(text) -> Column:
-    """Trim leading and trailing white space, tabs included."""
-    return F.regexp_replace(_col(text), f"(?U)^{_WS}+|{_WS}+$", "")
+    """Trim leading and trailing white space (spaces, tabs, line breaks, form feeds)."""
+    return F.trim(_col(text), F.lit(_WS_CHARS))
 
 
 def parse_id_text(text) -> Column:
@@ -64,17 +65,19 @@ def parse_id_text(text) -> Column:
     not fit in a signed 64-bit integer, gives null.
     """
     t = strip_ws(text)
-    as_hex = F.conv(t, 16, 10).cast("decimal(20,0)").cast("long")
-    digits = F.regexp_replace(t, "^0+(?=.)", "")
-    as_dec = F.when(F.length(digits) <= 19, digits).cast("decimal(20,0)")
-    as_dec = F.when(as_dec <= F.lit(2**63 - 1).cast("decimal(20,0)"), as_dec.cast("long"))
+    as_hex = F.conv(t, 16, 10).cast("long")
     return (
         F.when(t.rlike("^[0-9a-fA-F]{15}$"), as_hex)
-        .when(t.rlike("^[0-9]+$"), as_dec)
+        .when(t.rlike("^[0-9]+$"), _try_long(t))
         .otherwise(F.lit(None).cast("long"))
     )
 
 
+def _try_long(t: Column) -> Column:
+    """Decimal text as a long, null when it does not fit."""
+    return t.try_cast("long")
+
+
 def resolution(cell) -> Column:
     """Resolution (bits 52-55) of a cell id."""
     return _shr(_col(cell), 52).bitwiseAND(15).cast("int")
@@ -151,7 +154,7 @@ def parse_cell(text) -> Column:
 def parse_hex_text(text) -> Column:
     """Read trimmed text of exactly 15 hex digits as a 64-bit integer, else null."""
     t = strip_ws(text)
-    return F.when(t.rlike("^[0-9a-fA-F]{15}$"), F.conv(t, 16, 10).cast("decimal(20,0)").cast("long"))
+    return F.when(t.rlike("^[0-9a-fA-F]{15}$"), F.conv(t, 16, 10).cast("long"))
 
 
 def parse_hex_cell(text) -> Column:
