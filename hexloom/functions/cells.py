@@ -244,7 +244,9 @@ def with_cell(df, text_col: str, out_col: str = "h3index", hex_only: bool = Fals
     """
     tmp = f"__{out_col}_raw"
     raw = parse_hex_text(text_col) if hex_only else parse_id_text(text_col)
-    # A one-element explode pins the parsed number as a generator output, so
-    # filters on the cell are not rewritten into copies of the parsing.
+    # One-element explodes pin the parsed number and the checked cell as
+    # generator outputs, so filters on the cell are not rewritten into copies
+    # of the parsing and checking (which would bloat the generated code).
     staged = df.withColumn(tmp, F.explode(F.array(raw)))
-    return staged.withColumn(out_col, F.when(is_valid_cell(F.col(tmp)), F.col(tmp))).drop(tmp)
+    checked = F.when(is_valid_cell(F.col(tmp)), F.col(tmp))
+    return staged.withColumn(out_col, F.explode(F.array(checked))).drop(tmp)
