@@ -95,7 +95,9 @@ def digit(cell, i: int) -> Column:
 def used_digits(cell) -> Column:
     """The used digits of a cell as one integer: digit ``res`` in the lowest 3 bits."""
     c = _col(cell)
-    return _shr(c, F.lit(45) - resolution(c) * 3)
+    r = resolution(c)
+    mask = _shl(F.lit(1).cast("long"), r * 3) - 1
+    return _shr(c, F.lit(45) - r * 3).bitwiseAND(mask)
 
 
 def leading_nonzero_digit(cell) -> Column:

@@ -167,3 +167,45 @@ def point_to_cell(lat, lng, res) -> Column:
 def quad_area_km2(lat1, lng1, lat2, lng2, lat3, lng3, lat4, lng4) -> Column:
     """Spherical area in km^2 of a quadrilateral with great-circle edges (corners in order)."""
     return _quad_udf(*[_c(x).cast("double") for x in (lat1, lng1, lat2, lng2, lat3, lng3, lat4, lng4)])
+
+
+def _pack_rows(n: int, row: np.ndarray, cells: np.ndarray) -> pd.Series:
+    order = np.argsort(row, kind="stable")
+    row, cells = row[order], cells[order]
+    bounds = np.searchsorted(row, np.arange(n + 1))
+    return pd.Series([cells[bounds[i]: bounds[i + 1]].tolist() for i in range(n)], dtype=object)
+
+
+def _box_arrays(*cols: pd.Series):
+    return [c.to_numpy(dtype=float, na_value=np.nan) for c in cols]
+
+
+def _seed(res: pd.Series, w: pd.Series, s: pd.Series, e: pd.Series, n: pd.Series) -> pd.Series:
+    from hexloom.functions import h3core
+
+    r, ww, ss, ee, nn = _box_arrays(res, w, s, e, n)
+    row, cells = h3core.cover_seed(r, ww, ss, ee, nn)
+    return _pack_rows(len(r), row, cells)
+
+
+def _step(cell: pd.Series, res: pd.Series, w: pd.Series, s: pd.Series, e: pd.Series, n: pd.Series) -> pd.Series:
+    from hexloom.functions import h3core
+
+    ids = cell.astype("int64").to_numpy()
+    r, ww, ss, ee, nn = _box_arrays(res, w, s, e, n)
+    row, cells = h3core.cover_step(ids, r, ww, ss, ee, nn, depth=2)
+    return _pack_rows(len(ids), row, cells)
+
+
+_seed_udf = _udf(_seed, T.ArrayType(T.LongType()))
+_step_udf = _udf(_step, T.ArrayType(T.LongType()))
+
+
+def cover_seed_cells(res, west, south, east, north) -> Column:
+    """Base cells that may have descendants at ``res`` whose centres lie in the box."""
+    return _seed_udf(*[_c(x).cast("double") for x in (res, west, south, east, north)])
+
+
+def cover_step_cells(cell, res, west, south, east, north) -> Column:
+    """Descendants up to two levels below a cell that may lead to cells at ``res`` centred in the box (exact at ``res``)."""
+    return _step_udf(_c(cell), *[_c(x).cast("double") for x in (res, west, south, east, north)])

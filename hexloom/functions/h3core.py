@@ -1031,3 +1031,78 @@ def spherical_polygon_area_km2(lat_deg: np.ndarray, lng_deg: np.ndarray) -> np.n
         total += 4.0 * np.arctan(np.sqrt(np.clip(
             np.tan(s / 2.0) * np.tan((s - a) / 2.0) * np.tan((s - b) / 2.0) * np.tan((s - c) / 2.0), 0.0, None)))
     return total * EARTH_RADIUS_KM * EARTH_RADIUS_KM
+
+
+# A child's centre lies within 21.885 * 7^(-k/2) degrees of its parent's centre
+# at level k (measured over every cell of levels 1-5, converging); 23 leaves a margin.
+CHILD_DRIFT_DEG_AT_RES0 = 23.0
+
+
+def drift_bound_deg(k, res):
+    """Upper bound on the distance (degrees) from a level-``k`` centre to its descendants' centres at ``res``."""
+    k = np.asarray(k, float)
+    res = np.asarray(res, float)
+    first = CHILD_DRIFT_DEG_AT_RES0 * np.power(7.0, -(k + 1.0) / 2.0)
+    return np.where(res > k, first / (1.0 - 1.0 / math.sqrt(7.0)), 0.0)
+
+
+def near_box(lat, lng, west, south, east, north, margin):
+    """Whether points may lie within ``margin`` degrees of arc of boxes (exact when ``margin`` is 0)."""
+    lat_ok = (lat >= south - margin) & (lat <= north + margin)
+    far = np.maximum(np.abs(south), np.abs(north)) + margin
+    sin_m = np.sin(np.radians(margin))
+    cos_far = np.cos(np.radians(np.minimum(far, 90.0)))
+    pos = margin > 0
+    all_lng = pos & ((far >= 90.0) | (sin_m >= cos_far))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        dl = np.where(pos, np.degrees(np.arcsin(np.minimum(sin_m / cos_far, 1.0))), 0.0)
+    dl = np.nan_to_num(dl, nan=180.0)
+
+    def within(x):
+        return (x >= west - dl) & (x <= east + dl)
+
+    return lat_ok & (all_lng | within(lng) | (pos & (within(lng - 360.0) | within(lng + 360.0))))
+
+
+def cover_step(cells, res, west, south, east, north, depth: int = 2):
+    """Descend up to ``depth`` levels below each row's cell, towards the row's level ``res``.
+
+    At every level only children that may have descendants centred in the
+    row's box are kept (exactly the centred ones at ``res``).  Returns
+    ``(row_index, cell)`` arrays of the surviving cells, each either at ``res``
+    or ``depth`` levels below its start.
+    """
+    row = np.arange(len(cells))
+    cur = np.asarray(cells, np.int64)
+    res = np.asarray(res).astype(np.int64)
+    done_r, done_c = [], []
+    for _ in range(depth):
+        lv = (cur >> 52) & 15
+        fin = lv >= res[row]
+        done_r.append(row[fin])
+        done_c.append(cur[fin])
+        row, cur = row[~fin], cur[~fin]
+        if len(cur) == 0:
+            break
+        kids = children_of(cur)
+        counts = np.where(is_pentagon(cur), 6, 7)
+        row = np.repeat(row, counts)
+        la, ln = cell_to_latlng(kids)
+        margin = drift_bound_deg(((kids >> 52) & 15), res[row])
+        keep = near_box(la, ln, west[row], south[row], east[row], north[row], margin)
+        row, cur = row[keep], kids[keep]
+    done_r.append(row)
+    done_c.append(cur)
+    return np.concatenate(done_r), np.concatenate(done_c)
+
+
+def cover_seed(res, west, south, east, north):
+    """Base cells that may have descendants at ``res`` in each row's box: ``(row_index, cell)``."""
+    n = len(res)
+    base = res0_cells()
+    row = np.repeat(np.arange(n), 122)
+    cells = np.tile(base, n)
+    la, ln = cell_to_latlng(base)
+    la, ln = np.tile(la, n), np.tile(ln, n)
+    keep = near_box(la, ln, west[row], south[row], east[row], north[row], drift_bound_deg(0, res[row]))
+    return row[keep], cells[keep]
