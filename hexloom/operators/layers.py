@@ -178,15 +178,11 @@ def merge_cells(spark: SparkSession, path: str, incoming: DataFrame) -> None:
         new.select("h3index", "res", "value", "source", "cell_group")
     )
     merged = merged.checkpoint()
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            merged.repartition("res", "cell_group")
-            .sortWithinPartitions("h3index")
-            .write.mode("overwrite")
-            .partitionBy("res", "cell_group")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (
+        merged.repartition("res", "cell_group")
+        .sortWithinPartitions("h3index")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("res", "cell_group")
+        .parquet(path)
+    )

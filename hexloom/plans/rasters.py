@@ -71,13 +71,14 @@ def _ingest_base(spark: SparkSession, path: str, windows: DataFrame | None = Non
 
 
 def _write_cells(df: DataFrame, out: str) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("raster_id", "res").write.mode("overwrite").partitionBy("raster_id", "res").parquet(out)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    """Write cells partitioned by raster and level, replacing only the rasters being written."""
+    (
+        df.repartition("raster_id", "res")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("raster_id", "res")
+        .parquet(out)
+    )
 
 
 def raster_ingest(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:
