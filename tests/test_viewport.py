@@ -61,3 +61,20 @@ def test_buffer_grows_by_the_centre_cells_longest_edge(spark):
     edge = H.max_edge_deg(c)[0]
     assert abs(row.buffer_deg - edge) < 1e-9
     assert abs(row.west - (-10.0 - edge)) < 1e-9 and abs(row.north - (5.0 + edge)) < 1e-9
+
+
+def test_cover_at_fine_levels_equals_brute_force(spark):
+    # made-up small boxes at levels 6 to 9; brute force enumerates every descendant of the
+    # level-3 cells whose centres lie within 3 degrees of the box
+    boxes = [(1, 6, 0, 12.0, 45.0, 12.6, 45.4), (2, 7, 0, -63.6, -28.1, -63.4, -27.95), (3, 9, 0, 179.99, 0.0, 180.0, 0.01)]
+    df = spark.createDataFrame(boxes, "viewport_id long, tile_res int, part int, west double, south double, east double, north double")
+    got = {}
+    for r in vp.cover_boxes(df).collect():
+        got.setdefault(r.viewport_id, set()).add(r.h3index)
+    for vid, res, _, w, s, e, n in boxes:
+        cells = H.sample_cover(max(w - 3, -180), s - 3, min(e + 3, 180), n + 3, 3)
+        for _ in range(res - 3):
+            cells = H.children_of(cells)
+        la, ln = H.cell_to_latlng(cells)
+        want = set(cells[(ln >= w) & (ln <= e) & (la >= s) & (la <= n)].tolist())
+        assert want and got.get(vid, set()) == want, vid
