@@ -1106,3 +1106,15 @@ def cover_seed(res, west, south, east, north):
     la, ln = np.tile(la, n), np.tile(ln, n)
     keep = near_box(la, ln, west[row], south[row], east[row], north[row], drift_bound_deg(0, res[row]))
     return row[keep], cells[keep]
+
+
+def box_cover(west: float, south: float, east: float, north: float, res: int) -> np.ndarray:
+    """All cells at ``res`` whose centres lie in a longitude/latitude box, by pruned descent from the base cells."""
+    if not (east >= west and north >= south):
+        return np.zeros(0, np.int64)
+    _, cells = cover_seed(*(np.array([float(v)]) for v in (res, west, south, east, north)))
+    while len(cells) and int(((cells >> 52) & 15).min()) < res:
+        n = len(cells)
+        _, cells = cover_step(cells, np.full(n, float(res)), np.full(n, west), np.full(n, south),
+                              np.full(n, east), np.full(n, north), depth=2)
+    return cells

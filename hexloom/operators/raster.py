@@ -202,7 +202,7 @@ def _block_cells(pdf_iter):
             rows = _np.array([lo_r, lo_r, hi_r, hi_r], float)
             lng = a * cols + b * rows + c
             lat = d * cols + e * rows + f
-            cells = h3core.sample_cover(lng.min(), lat.min(), lng.max(), lat.max(), int(row.res))
+            cells = h3core.box_cover(lng.min(), lat.min(), lng.max(), lat.max(), int(row.res))
             if len(cells) == 0:
                 continue
             cl, cn = h3core.cell_to_latlng(cells)
