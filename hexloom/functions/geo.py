@@ -172,8 +172,8 @@ def quad_area_km2(lat1, lng1, lat2, lng2, lat3, lng3, lat4, lng4) -> Column:
 def _pack_rows(n: int, row: np.ndarray, cells: np.ndarray) -> pd.Series:
     order = np.argsort(row, kind="stable")
     row, cells = row[order], cells[order]
-    bounds = np.searchsorted(row, np.arange(n + 1))
-    return pd.Series([cells[bounds[i]: bounds[i + 1]].tolist() for i in range(n)], dtype=object)
+    bounds = np.searchsorted(row, np.arange(1, n))
+    return pd.Series(np.split(cells, bounds), dtype=object)
 
 
 def _box_arrays(*cols: pd.Series):
