@@ -58,9 +58,9 @@ def tile_batch(spark: SparkSession, path: str) -> DataFrame:
     the requests; adaptive skew handling splits a tile that draws many requests.
     """
     layer = _layer(spark, path)
-    req = tl.normalize_requests(rq.unique_requests(_requests(spark, path)), tl.queryable_columns(layer), LAYER)
-    ok = req.filter(F.col("status") == "ok")
-    wanted = ok.select("tile_id", "column_name").distinct()
+    log = _requests(spark, path).select("request_id", "table_name", "column_name", "tile")
+    req = tl.normalize_requests(rq.unique_requests(log), tl.queryable_columns(layer), LAYER)
+    wanted, _ = _wanted(spark, path)
     payloads = tl.tile_json(wanted, layer)
     answered = req.join(payloads, ["tile_id", "column_name"], "left")
     return answered.select(
@@ -99,7 +99,7 @@ def tile_decode(spark: SparkSession, path: str) -> DataFrame:
 
 def tile_hierarchy(spark: SparkSession, path: str) -> DataFrame:
     """Each distinct valid requested tile with its level and parent tile."""
-    valid = rq.valid_tile_requests(_requests(spark, path)).select("tile_id").distinct()
+    valid = rq.valid_tile_requests(_requests(spark, path), ()).select("tile_id").distinct()
     res = C.resolution(F.col("tile_id"))
     return valid.select(
         C.to_hex(F.col("tile_id")).alias("tile"),
