@@ -116,6 +116,20 @@ def column_tiles(layer: DataFrame, column: str, step: int = TILE_STEP) -> DataFr
     return out.withColumn("tile_res", C.resolution(F.col("tile_id")))
 
 
+def all_column_tiles(layer: DataFrame, step: int = TILE_STEP) -> DataFrame:
+    """Every non-empty tile of every value column in one scan: ``(column_name, tile_id, tile_res, n_entries, payload)``.
+
+    Rows are unpivoted with ``stack`` (null values dropped) and grouped once by
+    ``(column, tile)``.
+    """
+    cols = value_columns(layer)
+    rows = with_tile(layer.filter(F.col("res") >= step), step, "tile_id")
+    parts = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in cols)
+    long = rows.selectExpr("tile_id", "h3index", f"stack({len(cols)}, {parts}) as (column_name, value)")
+    out = tile_payloads(long.filter(F.col("value").isNotNull()), keys=("column_name", "tile_id"))
+    return out.withColumn("tile_res", C.resolution(F.col("tile_id")))
+
+
 def decode_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Explode JSON payloads back into ``(h3index, value)`` rows, keeping other columns."""
     parsed = payloads.withColumn("__entries", F.from_json(F.col(payload_col), "array<map<string,double>>"))

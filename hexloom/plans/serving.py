@@ -84,16 +84,9 @@ def tile_export(spark: SparkSession, path: str, column: str = "population") -> D
 
 def tile_decode(spark: SparkSession, path: str) -> DataFrame:
     """Payloads of every value column's tiles decoded back into cell rows."""
-    layer = _layer(spark, path)
-    parts = []
-    for c in tl.value_columns(layer):
-        t = tl.column_tiles(layer, c).select(
-            F.lit(c).alias("column_name"), C.to_hex(F.col("tile_id")).alias("tile"), "payload"
-        )
-        parts.append(t)
-    payloads = parts[0]
-    for p in parts[1:]:
-        payloads = payloads.unionByName(p)
+    payloads = tl.all_column_tiles(_layer(spark, path)).select(
+        "column_name", C.to_hex(F.col("tile_id")).alias("tile"), "payload"
+    )
     return tl.decode_payloads(payloads).select("column_name", "tile", "h3index", "value")
 
 
