@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hexloom.functions import cells as C
 from hexloom.operators.tiles import value_columns
+from hexloom.session import checkpointed
 
 
 def layer_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def merge_cells(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     merged = old.select("h3index", "res", "value", "source", "cell_group").unionByName(
         new.select("h3index", "res", "value", "source", "cell_group")
     )
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     (
         merged.repartition("res", "cell_group")
         .sortWithinPartitions("h3index")

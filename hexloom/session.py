@@ -51,3 +51,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/hexloom-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written once to a new Parquet folder below the shared checkpoint folder, read back.
+
+    This cuts the lineage like a checkpoint and survives executor loss, but in
+    a single job: the plan is not run a second time to fill checkpoint files.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "step")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
