@@ -9,7 +9,7 @@ from hexloom.functions import cells as C
 from hexloom.operators import raster as rs
 from hexloom.operators import rollup as ru
 from hexloom.plans.io import read_table
-from hexloom.session import work_dir
+from hexloom.session import checkpointed, work_dir
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
@@ -62,10 +62,24 @@ def raster_to_cells(spark: SparkSession, path: str, res: int = 8) -> DataFrame:
     return rs.sample_to_cells(_band1(spark, path), _headers(spark, path), res)
 
 
-def _ingest_base(spark: SparkSession, path: str, windows: DataFrame | None = None) -> DataFrame:
-    headers = _headers(spark, path)
-    levels = rs.raster_levels(headers).select("raster_id", "res")
-    cells = rs.sample_to_cells(_band1(spark, path), headers.join(levels, "raster_id"), None, windows)
+def _ingest_base(
+    spark: SparkSession,
+    path: str,
+    windows: DataFrame | None = None,
+    headers: DataFrame | None = None,
+    blocks: DataFrame | None = None,
+) -> DataFrame:
+    """Clean cells of every raster at its own level (optionally only those of ``windows``).
+
+    ``headers`` (with a ``res`` column) and ``blocks`` (band 1, each block
+    once) may be given precomputed, as the windowed ingest does.
+    """
+    if headers is None:
+        raw = _headers(spark, path)
+        headers = raw.join(rs.raster_levels(raw).select("raster_id", "res"), "raster_id")
+    if blocks is None:
+        blocks = _band1(spark, path)
+    cells = rs.sample_to_cells(blocks, headers, None, windows)
     positive = F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") > 0)
     return cells.filter(positive).withColumn("res", C.resolution(F.col("h3index")))
 
@@ -91,16 +105,27 @@ def raster_ingest(spark: SparkSession, path: str, last_res: int | None = None, a
 
 
 def raster_ingest_windowed(
-    spark: SparkSession, path: str, splits: int = 2, last_res: int | None = None, agg: str = "mean"
+    spark: SparkSession,
+    path: str,
+    splits: int = 2,
+    last_res: int | None = None,
+    agg: str = "mean",
+    work: str | None = None,
 ) -> DataFrame:
     """The raster ingest window by window with stored windows and levels; resumable.
 
     Each window's cells are those whose centre pixel lies in the window, so no
     cell is produced twice and the result does not depend on ``splits``.
+    Passing the ``work`` folder of a stopped run resumes it: finished windows
+    and levels are skipped.
     """
-    headers = _headers(spark, path)
-    wins = rs.windows(headers, splits)
-    stage = work_dir(spark, "raster-windows")
+    raw = _headers(spark, path)
+    wins = rs.windows(raw, splits)
+    stage = work or work_dir(spark, "raster-windows")
+    # Levels and de-duplicated band-1 blocks are stored once; each window then
+    # reads only the blocks that overlap it.
+    headers = checkpointed(raw.join(rs.raster_levels(raw).select("raster_id", "res"), "raster_id"))
+    blocks = checkpointed(_band1(spark, path))
     grid = max(int(splits), 1)
     for i in range(grid):
         for j in range(grid):
@@ -108,9 +133,9 @@ def raster_ingest_windowed(
             if ru._exists(spark, f"{target}/_SUCCESS"):
                 continue
             w = wins.filter((F.col("i") == i) & (F.col("j") == j))
-            _ingest_base(spark, path, w).write.mode("overwrite").parquet(target)
+            _ingest_base(spark, path, w, headers, blocks).write.mode("overwrite").parquet(target)
     base = spark.read.parquet(f"{stage}/_win_*")
-    levels = work_dir(spark, "raster-levels")
+    levels = f"{stage}/levels"
     cells = ru.pyramid_materialized(spark, base, last_res, agg, levels, keys=("raster_id",))
     out = work_dir(spark, "raster-cells")
     _write_cells(cells, out)
@@ -166,6 +191,11 @@ def raster_publish(spark: SparkSession, path: str, last_res: int | None = None,
     return fresh
 
 
+def raster_to_pyramid(spark: SparkSession, path: str, splits: int = 2) -> DataFrame:
+    """The whole raster ingest with mean overviews down to level 0, window by window."""
+    return raster_ingest_windowed(spark, path, splits, last_res=0, agg="mean")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
