@@ -72,3 +72,24 @@ def test_raster_level_matches_pixel_area(spark):
     best = min(range(16), key=lambda r: (abs(areas[r] - row.pixel_km2), -r))
     assert row.res == best
     assert abs(row.cell_km2 - areas[best]) <= 1e-6 * areas[best]
+
+
+def test_windowed_ingest_does_not_depend_on_splits(spark, small):
+    from hexloom.plans import rasters
+
+    one = rasters.raster_ingest(spark, small)
+    for splits in (1, 3):
+        win = rasters.raster_ingest_windowed(spark, small, splits)
+        assert win.count() == one.count()
+        assert win.exceptAll(one).count() == 0
+
+
+def test_windowed_ingest_resumes_from_its_work_folder(spark, small):
+    import tempfile
+
+    from hexloom.plans import rasters
+
+    work = tempfile.mkdtemp(prefix="run-") + "/w"
+    first = rasters.raster_ingest_windowed(spark, small, 2, last_res=3, work=work)
+    again = rasters.raster_ingest_windowed(spark, small, 2, last_res=3, work=work)
+    assert first.count() == again.count() and again.exceptAll(first).count() == 0
