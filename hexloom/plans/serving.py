@@ -411,3 +411,39 @@ SELECT h3index, res, population AS value,
        END AS color_index
 FROM layer_cells, d WHERE population IS NOT NULL
 """
+
+_CATALOG_STATS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min(res) FILTER (WHERE ok) AS a_min_res, max(res) FILTER (WHERE ok) AS a_max_res, "
+    f"min(v) FILTER (WHERE ok) AS a_min_value, max(v) FILTER (WHERE ok) AS a_max_value "
+    f"FROM (SELECT res, {e}::DOUBLE AS v, {e} IS NOT NULL AND NOT isnan({e}::DOUBLE) AS ok FROM layer_cells)"
+    for c, e in [("population", "population"), ("elevation_m", "elevation_m"), ("rainfall_mm", "rainfall_mm"),
+                 ("tree_cover", "tree_cover"), ("night_lights", "night_lights"), ("built_up", "built_up"),
+                 ("res", "res"), ("h3index", "h3index")]
+)
+CATALOG_PROBLEMS_SQL = f"""
+WITH pairs AS (
+  SELECT h3_table_name, column_name, count(*) AS n,
+         count(DISTINCT (h3_table_name, max_res, min_res, max_value, min_value, description, unit, name, column_name)) AS nd
+  FROM layer_meta GROUP BY 1, 2),
+norm AS (SELECT lower(trim(h3_table_name)) AS t, lower(trim(column_name)) AS c, count(*) AS variants
+         FROM (SELECT DISTINCT h3_table_name, column_name FROM layer_meta) GROUP BY 1, 2),
+cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'layer_cells'),
+stats AS ({_CATALOG_STATS}),
+stale AS (
+  SELECT m.h3_table_name, m.column_name,
+         bool_or(NOT (m.min_res IS NOT DISTINCT FROM s.a_min_res AND m.max_res IS NOT DISTINCT FROM s.a_max_res)) AS levels,
+         bool_or(NOT (m.min_value IS NOT DISTINCT FROM s.a_min_value AND m.max_value IS NOT DISTINCT FROM s.a_max_value)) AS range
+  FROM layer_meta m JOIN stats s ON m.column_name = s.column_name
+  WHERE m.h3_table_name = 'layer_cells' GROUP BY 1, 2)
+SELECT p.h3_table_name, p.column_name, list_sort(list_filter([
+    CASE WHEN p.h3_table_name <> 'layer_cells' THEN 'unknown_table' END,
+    CASE WHEN p.h3_table_name = 'layer_cells' AND p.column_name NOT IN (SELECT column_name FROM cols) THEN 'unknown_column' END,
+    CASE WHEN p.n > p.nd THEN 'duplicate' END,
+    CASE WHEN p.nd > 1 THEN 'conflict' END,
+    CASE WHEN nm.variants > 1 THEN 'case_clash' END,
+    CASE WHEN st.levels THEN 'stale_levels' END,
+    CASE WHEN st.range THEN 'stale_range' END], lambda x: x IS NOT NULL)) AS problems
+FROM pairs p
+JOIN norm nm ON lower(trim(p.h3_table_name)) = nm.t AND lower(trim(p.column_name)) = nm.c
+LEFT JOIN stale st ON p.h3_table_name = st.h3_table_name AND p.column_name = st.column_name
+"""
