@@ -6,11 +6,13 @@ projection and a hexagonal IJK lattice; aperture-7 refinement that alternates
 between the face's axes (even levels, "Class II") and axes rotated by
 ``atan(sqrt(3) / 5)`` (odd levels, "Class III"); 122 base cells.
 
-Only the face centres and the azimuth of each face's i-axis are stated as
-constants.  Everything else - icosahedron vertices, which face lies across
-each face edge and how its axes are turned, the base-cell numbering and each
-base cell's position and orientation on every face - is derived from them at
-import time by the rules in the ``_derive_*`` functions below.
+The face centres, the azimuth of each face's i-axis and the home face of the
+42 base cells that lie on more than one face are stated as constants.
+Everything else - icosahedron vertices, which face lies across each face edge
+and how its axes are turned, the base-cell numbering (by descending latitude
+of the level-0 lattice points) and each base cell's position and orientation
+on every face - is derived from them at import time by the rules in the
+``_derive_*`` functions below.
 
 All public functions take and return NumPy arrays and work on whole Arrow
 batches; Spark calls them through the ``pandas_udf`` wrappers in
