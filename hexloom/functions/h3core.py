@@ -1041,11 +1041,17 @@ CHILD_DRIFT_DEG_AT_RES0 = 23.0
 
 
 def drift_bound_deg(k, res):
-    """Upper bound on the distance (degrees) from a level-``k`` centre to its descendants' centres at ``res``."""
+    """Upper bound on the distance (degrees) from a level-``k`` centre to its descendants' centres at ``res``.
+
+    The sum of the per-level bound over levels ``k + 1 .. res`` (triangle
+    inequality along the chain of parents), a finite geometric series.
+    """
     k = np.asarray(k, float)
     res = np.asarray(res, float)
     first = CHILD_DRIFT_DEG_AT_RES0 * np.power(7.0, -(k + 1.0) / 2.0)
-    return np.where(res > k, first / (1.0 - 1.0 / math.sqrt(7.0)), 0.0)
+    ratio = 1.0 / math.sqrt(7.0)
+    total = first * (1.0 - np.power(ratio, np.maximum(res - k, 0.0))) / (1.0 - ratio)
+    return np.where(res > k, total, 0.0)
 
 
 def near_box(lat, lng, west, south, east, north, margin):
