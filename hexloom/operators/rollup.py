@@ -89,6 +89,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _stored_levels(spark: SparkSession, path: str) -> list[int]:
+    """Levels present in a table partitioned by ``res``, from its folder listing (no data is read)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("res=") and name[4:].isdigit():
+            out.append(int(name[4:]))
+    return out
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created earlier in the same run."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -121,14 +135,12 @@ def pyramid_materialized(
     if not _exists(spark, f"{stage}/_SUCCESS"):
         base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
         base.repartition("res").write.mode("overwrite").partitionBy("res").parquet(stage)
-    staged = spark.read.parquet(stage)
-    span_row = staged.agg(F.min("res").alias("lo"), F.max("res").alias("hi")).first()
-    if span_row is None or span_row["hi"] is None:
+    present = _stored_levels(spark, stage)
+    if not present:
         _delete_own(spark, stage)
-        return spark.createDataFrame([], "dataset string, h3index long, res int, value double").select(
-            *keys, "h3index", "res", "value"
-        )
-    lo, hi = int(span_row["lo"]), int(span_row["hi"])
+        return clean.select(*keys, "h3index", F.col("res").cast("int"), "value").limit(0)
+    staged = spark.read.parquet(stage)
+    lo, hi = min(present), max(present)
     bottom = lo if last_res is None else min(lo, last_res)
     for r in range(hi, bottom - 1, -1):
         if _exists(spark, f"{out_path}/res={r}/_SUCCESS"):
