@@ -330,10 +330,6 @@ def _max_dim(res):
     return 2 * 7 ** (res // 2)
 
 
-def _unit_scale(res):
-    return 7 ** (res // 2)
-
-
 _CORNERS = {0: (2, 0, 0), 1: (0, 2, 0), 2: (0, 0, 2)}  # i, j, k vertices at level 0
 _EDGE_CORNERS = {_IJ: (0, 1), _KI: (2, 0), _JK: (1, 2)}
 

@@ -19,9 +19,18 @@ from pyspark.sql import types as _T
 BLOCK_KEY = ["raster_id", "band", "col_off", "row_off"]
 
 
-def band_blocks(blocks: DataFrame, band: int = 1) -> DataFrame:
-    """Blocks of one band, each identity once."""
-    return blocks.filter(F.col("band") == band).dropDuplicates(BLOCK_KEY)
+def band_blocks(blocks: DataFrame, band: int = 1, partitions: int | None = None) -> DataFrame:
+    """Blocks of one band, each identity once, hash-spread over ``partitions`` tasks.
+
+    Blocks are few bytes compared with the work each one starts (every pixel
+    or cell of the block), so the partition count is fixed explicitly
+    (``spark.sql.shuffle.partitions`` by default) rather than left to adaptive
+    coalescing, which sizes partitions by bytes and would pack all blocks into
+    a handful of tasks.  The de-duplication reuses this partitioning.
+    """
+    spark = blocks.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return blocks.filter(F.col("band") == band).repartition(n, *BLOCK_KEY).dropDuplicates(BLOCK_KEY)
 
 
 def pixels(blocks: DataFrame) -> DataFrame:

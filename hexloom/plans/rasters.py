@@ -97,7 +97,7 @@ def _write_cells(df: DataFrame, out: str) -> None:
 
 def raster_ingest(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:
     """Rasters to cleaned cells at their own levels plus overviews, written by raster and level."""
-    base = _ingest_base(spark, path)
+    base = checkpointed(_ingest_base(spark, path))
     cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
     out = work_dir(spark, "raster-cells")
     _write_cells(cells, out)
@@ -148,7 +148,9 @@ def raster_publish(spark: SparkSession, path: str, last_res: int | None = None,
     from hexloom.sources import tables as tbl
 
     headers = _headers(spark, path)
-    base = _ingest_base(spark, path)
+    # The converted cells are stored once: the level selection and the range
+    # partitioning below each read them again.
+    base = checkpointed(_ingest_base(spark, path))
     cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
     root = work_dir(spark, "served")
     table = F.regexp_replace(F.col("raster_id"), "-", "_")

@@ -66,7 +66,3 @@ def load_cell_file(lines: DataFrame, path: str, quarantine_path: str, step: int
         F.col("__cell").alias("h3index"), F.col("value").cast("double").alias("value"), C.resolution(F.col("__cell")).alias("res")
     )
     write_by_tile(with_tile_key(good, step), path)
-
-
-def read_cell_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -123,6 +123,16 @@ def test_layout_by_tile_reads_one_tile(spark, small):
     assert "PartitionFilters" in plan and "PushedFilters: [IsNotNull(tile), EqualTo(tile" in plan
 
 
+def test_layout_by_level_reads_one_partition(spark, small):
+    layer = spark.read.parquet(f"{small}/layer_cells.parquet")
+    path = tempfile.mkdtemp(prefix="run-") + "/r"
+    tbl.write_by_resolution(layer, path)
+    got = tbl.read_level(spark, path, 7)
+    assert got.count() == layer.filter(F.col("res") == 7).count()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(res" in plan and "(res" in plan
+
+
 def test_jdbc_round_trip_one_level(spark):
     # an in-process Derby database that exists only for this test
     url = "jdbc:derby:memory:celltest;create=true"
