@@ -9,6 +9,7 @@ from hexloom.functions import cells as C
 from hexloom.operators import catalog as cat
 from hexloom.operators import layers as ly
 from hexloom.operators import requests as rq
+from hexloom.operators.skew import salted_join
 from hexloom.operators import tiles as tl
 from hexloom.plans import cell_sql as Q
 from hexloom.plans.io import read_table
@@ -55,14 +56,16 @@ def tile_batch(spark: SparkSession, path: str) -> DataFrame:
     """Every logged request answered with its status and payload.
 
     Payloads are built once per distinct ``(tile, column)`` and joined back to
-    the requests; adaptive skew handling splits a tile that draws many requests.
+    the requests with a salted join, so a tile drawing many requests is split
+    over many tasks.
     """
     layer = _layer(spark, path)
     log = _requests(spark, path).select("request_id", "table_name", "column_name", "tile")
     req = tl.normalize_requests(rq.unique_requests(log), tl.queryable_columns(layer), LAYER)
     wanted, _ = _wanted(spark, path)
     payloads = tl.tile_json(wanted, layer)
-    answered = req.join(payloads, ["tile_id", "column_name"], "left")
+    # A tile drawing a large share of requests is spread over many tasks.
+    answered = salted_join(req, payloads, ["tile_id", "column_name"], "left", "request_id")
     return answered.select(
         "request_id",
         "tile",

@@ -66,3 +66,14 @@ def test_coarse_rows_have_no_tile(spark):
     df = spark.createDataFrame([(0x8428347FFFFFFFF,), (0x85283473FFFFFFF,)], "h3index long")
     got = [r.t for r in df.select(C.tile_of(F.col("h3index")).alias("t")).collect()]
     assert got == [None, 0x8029FFFFFFFFFFF]
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from hexloom.operators.skew import salted_join
+
+    # made-up rows: key 1 holds most of the big side
+    big = spark.createDataFrame([(i, 1 if i % 10 else i % 7) for i in range(2000)], "id long, k long")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(5)], "k long, v string")
+    plain = sorted(tuple(r) for r in big.join(small, ["k"], "left").select("id", "k", "v").collect())
+    salted = sorted(tuple(r) for r in salted_join(big, small, ["k"], "left", "id", buckets=8, share=0.1).select("id", "k", "v").collect())
+    assert plain == salted
