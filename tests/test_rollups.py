@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,15 @@ def test_pentagon_compacts_from_six_children(spark):
     assert _as_dict(out) == {"8009fffffffffff": 2.0}
     back = cp.uncompact(out.select("dataset", "h3index", "value"), 1)
     assert len(back.collect()) == 6
+
+
+def test_relative_area_of_a_full_set_of_ones_is_near_one(spark):
+    from hexloom.functions import h3core as H
+
+    ones = [(h, 1.0) for h in _kids("862834707ffffff")]
+    clean = cl.clean_cells(_lines(spark, ones))
+    got = ru.rollup(clean.select("dataset", "h3index", "value"), 6, "relative_area").collect()
+    assert len(got) == 1 and abs(got[0].value - 1.0) < 0.02
+    kids = np.array([int(h, 16) for h, _ in ones], np.int64)
+    want = H.cell_area_km2(kids).sum() / H.cell_area_km2(np.array([0x862834707FFFFFF], np.int64))[0]
+    assert abs(got[0].value - want) <= 1e-9 * want
