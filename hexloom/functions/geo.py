@@ -55,8 +55,9 @@ def _udf(fn, return_type):
 
 
 def _ids(s: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    ok = s.notna().to_numpy()
-    return s.fillna(0).astype("int64").to_numpy(), ok
+    """Ids of a batch; the Spark wrappers replace nulls by 0 first, so the column stays int64."""
+    ids = s.to_numpy(dtype=np.int64)
+    return ids, ids != 0
 
 
 def _area(s: pd.Series) -> pd.Series:
@@ -104,6 +105,10 @@ def _boundary(s: pd.Series) -> pd.Series:
 
 
 def _point_cell(lat: pd.Series, lng: pd.Series, res: pd.Series) -> pd.Series:
+    """Cell ids as plain int64, 0 where there is no cell (turned into null in Spark).
+
+    Returning nulls from pandas would pass the ids through float64 and round them.
+    """
     from hexloom.functions import h3core
 
     la = lat.to_numpy(dtype=float, na_value=np.nan)
@@ -114,7 +119,7 @@ def _point_cell(lat: pd.Series, lng: pd.Series, res: pd.Series) -> pd.Series:
     if ok.any():
         lng_w = ((ln[ok] + 180.0) % 360.0) - 180.0
         out[ok] = h3core.latlng_to_cell(la[ok], lng_w, r[ok].astype(np.int64))
-    return pd.Series(out).where(ok & (out != 0), None).astype("Int64")
+    return pd.Series(out, dtype="int64")
 
 
 def _quad_area(*cols: pd.Series) -> pd.Series:
@@ -138,30 +143,41 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _on_cell(udf, cell) -> Column:
+    """Apply a per-cell UDF to a never-null int64 column (nulls as 0) and keep nulls null.
+
+    pandas holds an int64 column with nulls as float64, which would round
+    60-bit cell ids, so nulls never reach the UDF.
+    """
+    c = _c(cell).cast("long")
+    return F.when(c.isNotNull(), udf(F.coalesce(c, F.lit(0).cast("long"))))
+
+
 def cell_area_km2(cell) -> Column:
     """Spherical area of a cell in km^2 (sphere of radius 6371.007180918475 km)."""
-    return _area_udf(_c(cell))
+    return _on_cell(_area_udf, cell)
 
 
 def cell_max_edge_deg(cell) -> Column:
     """Longest edge of a cell as a great-circle angle in degrees."""
-    return _max_edge_udf(_c(cell))
+    return _on_cell(_max_edge_udf, cell)
 
 
 def cell_centroid(cell) -> Column:
     """Cell centre as ``struct<lng, lat>`` in degrees."""
-    return _centroid_udf(_c(cell))
+    return _on_cell(_centroid_udf, cell)
 
 
 def cell_boundary(cell) -> Column:
     """Closed counter-clockwise boundary ring of ``[lng, lat]`` pairs in degrees."""
-    return _boundary_udf(_c(cell))
+    return _on_cell(_boundary_udf, cell)
 
 
 def point_to_cell(lat, lng, res) -> Column:
     """The cell at ``res`` containing a point; longitudes wrap modulo 360, latitudes clamp to the poles."""
     r = F.lit(res) if not isinstance(res, (Column, str)) else _c(res)
-    return _point_udf(_c(lat).cast("double"), _c(lng).cast("double"), r.cast("int"))
+    out = _point_udf(_c(lat).cast("double"), _c(lng).cast("double"), r.cast("int"))
+    return F.when(out != 0, out)
 
 
 def quad_area_km2(lat1, lng1, lat2, lng2, lat3, lng3, lat4, lng4) -> Column:

@@ -78,3 +78,13 @@ def test_cover_at_fine_levels_equals_brute_force(spark):
         la, ln = H.cell_to_latlng(cells)
         want = set(cells[(ln >= w) & (ln <= e) & (la >= s) & (la <= n)].tolist())
         assert want and got.get(vid, set()) == want, vid
+
+
+def test_points_wrap_longitude_and_clamp_latitude(spark):
+    from hexloom.functions import geo
+
+    rows = [(1, 10.0, 190.0), (2, 10.0, -170.0), (3, 95.0, 0.0), (4, 90.0, 0.0), (5, None, 0.0)]
+    df = spark.createDataFrame(rows, "id long, lat double, lng double")
+    got = {r.id: r.c for r in df.select("id", geo.point_to_cell("lat", "lng", 5).alias("c")).collect()}
+    assert got[1] == got[2] and got[3] == got[4] and got[5] is None
+    assert got[2] == int(H.latlng_to_cell([10.0], [-170.0], 5)[0])
