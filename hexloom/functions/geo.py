@@ -8,41 +8,13 @@ with ``addPyFile`` so the UDFs import on any cluster.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
-
 import numpy as np
 import pandas as pd
-from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package() -> None:
-    """Make this package importable on executors of the active session (once per context)."""
-    sc = SparkContext._active_spark_context
-    if sc is None:
-        return
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    pkg = os.path.join(root, "hexloom")
-    fd, path = tempfile.mkstemp(prefix="hexloom-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
-        for d, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(d, f)
-                    z.write(full, os.path.relpath(full, root))
-    sc.addPyFile(path)
-    _SHIPPED.add(key)
-
+from hexloom.session import ship_package
 
 def _udf(fn, return_type):
     u = F.pandas_udf(fn, return_type)

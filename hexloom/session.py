@@ -9,11 +9,16 @@ machine-local folder would lose data when executors move.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -63,3 +68,25 @@ def checkpointed(df):
     path = work_dir(spark, "step")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package() -> None:
+    """Make this package importable on executors of the active session (once per context)."""
+    sc = SparkContext._active_spark_context
+    if sc is None:
+        return
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    pkg = os.path.join(root, "hexloom")
+    fd, path = tempfile.mkstemp(prefix="hexloom-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
