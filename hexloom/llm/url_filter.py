@@ -25,7 +25,7 @@ DEVIATIONS = 1.645
 """... even this many standard deviations below the posterior mean (one-sided 95 %)."""
 
 WEAKEST, STRONGEST = 2.0, 1000.0
-"""Limits of a prior's strength, counted in pages."""
+"""Limits of a prior's strength, counted in pages; no prior counts for more pages than have labels."""
 
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 """Labels that belong to the suffix when a country code of two letters follows, as in co.uk."""
@@ -91,9 +91,9 @@ def _strength(units: DataFrame, mean: str) -> float:
     return min(max(row["scale"] / row["over"] - 1, WEAKEST), STRONGEST)
 
 
-def _shrunk(units: DataFrame, prior: str, name: str) -> DataFrame:
+def _shrunk(units: DataFrame, prior: str, name: str, labelled: int) -> DataFrame:
     """Adds the posterior mean of each unit's bad rate, with column ``prior`` as the prior mean."""
-    k = _strength(units, prior)
+    k = min(_strength(units, prior), labelled + WEAKEST)
     return units.withColumn(name, (F.col("bad") + k * F.col(prior)) / (F.col("n") + k)).withColumn("weight", F.col("n") + k)
 
 
@@ -108,10 +108,11 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     total = suffixes.agg(*sums).first()
-    overall = (total["bad"] or 0) / total["n"] if total["n"] else 0.0
-    suffixes = _shrunk(suffixes.withColumn("overall", F.lit(float(overall))), "overall", "suffix_rate")
-    domains = _shrunk(domains.join(suffixes.select("suffix", "suffix_rate"), "suffix"), "suffix_rate", "domain_rate")
-    hosts = _shrunk(hosts.join(domains.select("domain", "domain_rate"), "domain"), "domain_rate", "rate")
+    labelled = total["n"] or 0
+    overall = ((total["bad"] or 0) + 1) / (labelled + 2)
+    suffixes = _shrunk(suffixes.withColumn("overall", F.lit(float(overall))), "overall", "suffix_rate", labelled)
+    domains = _shrunk(domains.join(suffixes.select("suffix", "suffix_rate"), "suffix"), "suffix_rate", "domain_rate", labelled)
+    hosts = _shrunk(hosts.join(domains.select("domain", "domain_rate"), "domain"), "domain_rate", "rate", labelled)
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
     return hosts.select("host", "rate", F.greatest(F.col("rate") - DEVIATIONS * spread, F.lit(0.0)).alias("bound"))
 
