@@ -150,7 +150,7 @@ def write_cell_table(cells: DataFrame, path: str) -> None:
     """Replace a stored cell table: ``(h3index, res, value, source)`` partitioned by level and base cell."""
     (
         cells.withColumn("cell_group", cell_group(F.col("h3index")))
-        .repartition("res", "cell_group")
+        .repartitionByRange("res", "cell_group", "h3index")
         .sortWithinPartitions("h3index")
         .write.mode("overwrite")
         .partitionBy("res", "cell_group")
@@ -180,7 +180,7 @@ def merge_cells(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     )
     merged = checkpointed(merged)
     (
-        merged.repartition("res", "cell_group")
+        merged.repartitionByRange("res", "cell_group", "h3index")
         .sortWithinPartitions("h3index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

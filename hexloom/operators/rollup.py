@@ -134,7 +134,7 @@ def pyramid_materialized(
     cols = [*keys, "h3index", "value"]
     if not _exists(spark, f"{stage}/_SUCCESS"):
         base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
-        base.repartition("res").write.mode("overwrite").partitionBy("res").parquet(stage)
+        base.repartitionByRange("res", "h3index").write.mode("overwrite").partitionBy("res").parquet(stage)
     present = _stored_levels(spark, stage)
     if not present:
         _delete_own(spark, stage)

@@ -12,6 +12,10 @@ from hexloom.plans.io import read_table
 from hexloom.session import checkpointed, work_dir
 
 
+# Given when stored cells are read, so that raster ids made of digits stay text.
+RASTER_CELLS = "raster_id string, h3index long, res int, value double"
+
+
 def _headers(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "raster_headers")
 
@@ -87,7 +91,7 @@ def _ingest_base(
 def _write_cells(df: DataFrame, out: str) -> None:
     """Write cells partitioned by raster and level, replacing only the rasters being written."""
     (
-        df.repartition("raster_id", "res")
+        df.repartitionByRange("raster_id", "res", "h3index")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("raster_id", "res")
@@ -101,7 +105,7 @@ def raster_ingest(spark: SparkSession, path: str, last_res: int | None = None, a
     cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
     out = work_dir(spark, "raster-cells")
     _write_cells(cells, out)
-    return spark.read.parquet(out).select("raster_id", "h3index", F.col("res").cast("int"), "value")
+    return spark.read.schema(RASTER_CELLS).parquet(out).select("raster_id", "h3index", "res", "value")
 
 
 def raster_ingest_windowed(
@@ -139,7 +143,7 @@ def raster_ingest_windowed(
     cells = ru.pyramid_materialized(spark, base, last_res, agg, levels, keys=("raster_id",))
     out = work_dir(spark, "raster-cells")
     _write_cells(cells, out)
-    return spark.read.parquet(out).select("raster_id", "h3index", F.col("res").cast("int"), "value")
+    return spark.read.schema(RASTER_CELLS).parquet(out).select("raster_id", "h3index", "res", "value")
 
 
 def raster_publish(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:

@@ -72,7 +72,9 @@ def read_written_cell_csv(spark: SparkSession, path: str, by: str | None = "data
     can never be a data line (ids are numbers), so exactly those lines are
     dropped and every data line is kept.
     """
-    raw = spark.read.schema("h3index string, value string").option("header", "false").csv(path)
+    # The folder names hold the keys; given as text, digits such as 0012 are not read as numbers.
+    key = f", {by} string" if by else ""
+    raw = spark.read.schema(f"h3index string, value string{key}").option("header", "false").csv(path)
     data = raw.filter(~((F.col("h3index") == "h3index") & (F.col("value") == "value")))
     cols = [by] if by else []
     return data.select(*cols, F.col("h3index").cast("long").alias("h3index"), F.col("value").cast("double").alias("value"))

@@ -17,7 +17,7 @@ from hexloom.functions import cells as C
 
 def write_by_resolution(df: DataFrame, path: str) -> None:
     """Store a table partitioned by ``res``, replacing what was there."""
-    df.repartition("res").write.mode("overwrite").partitionBy("res").parquet(path)
+    df.repartitionByRange("res", "h3index").write.mode("overwrite").partitionBy("res").parquet(path)
 
 
 def read_level(spark: SparkSession, path: str, res: int) -> DataFrame:
