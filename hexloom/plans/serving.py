@@ -157,11 +157,11 @@ def approx_hot_tiles(spark: SparkSession, path: str, share: float = 0.001) -> Da
 def approx_cells_per_tile(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct cells of every non-empty tile, from HyperLogLog sketches merged per tile."""
     rows = tl.with_tile(_layer(spark, path).filter(F.col("res") >= tl.TILE_STEP), tl.TILE_STEP, "tile_id")
-    est = rows.groupBy("tile_id").agg(F.approx_count_distinct("h3index", 0.01).alias("n"))
+    est = rows.groupBy("tile_id").agg(F.approx_count_distinct("h3index", 0.02).alias("n"))
     return est.select(
         C.to_hex(F.col("tile_id")).alias("tile"),
         C.resolution(F.col("tile_id")).alias("tile_res"),
-        F.least(F.col("n"), F.lit(C.MAX_CELLS_PER_TILE)).cast("long").alias("n_cells_est"),
+        F.col("n").cast("long").alias("n_cells_est"),
     )
 
 
