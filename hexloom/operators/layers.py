@@ -57,6 +57,45 @@ def overlay(a: DataFrame, b: DataFrame, res: int, agg: str = "sum") -> DataFrame
     return side(a, "a").join(side(b, "b"), "h3index").select("h3index", "value_a", "value_b", "n_a", "n_b")
 
 
+def meeting_levels(clean: DataFrame, top: int = 5) -> DataFrame:
+    """Where each pair of datasets meets: ``(dataset_a, dataset_b, level, n_cells, n_same)``.
+
+    Two datasets meet in a cell at ``top`` or finer that is, for each, a clean
+    cell or an ancestor of one.  ``level`` is the finest level where they meet,
+    ``n_cells`` the cells they meet in there, and ``n_same`` the clean cells both
+    hold.  A pair has ``dataset_a <= dataset_b``; a dataset also pairs with itself.
+
+    Cells are first counted by the set of datasets they belong to.  Pairs are
+    made from those few sets, never from the cells themselves.
+    """
+    fine = clean.filter(F.col("res") >= top).select("dataset", "h3index", "res")
+    up = fine.select("dataset", F.explode(F.sequence(F.lit(top), F.col("res"))).alias("level"), "h3index", "res")
+    held = up.groupBy("dataset", "level", C.parent(F.col("h3index"), F.col("level")).alias("cell")).agg(
+        F.max((F.col("res") == F.col("level")).cast("int")).alias("own")
+    )
+    per_cell = held.groupBy("level", "cell").agg(F.sort_array(F.collect_list(F.struct("dataset", "own"))).alias("sets"))
+    counted = per_cell.groupBy("level", "sets").agg(F.count(F.lit(1)).alias("n"))
+    pairs = counted.select("level", "n", "sets", F.explode("sets").alias("a")).select(
+        "level", "n", "a", F.explode("sets").alias("b")
+    ).filter(F.col("a.dataset") <= F.col("b.dataset"))
+    per_level = pairs.groupBy(F.col("a.dataset").alias("dataset_a"), F.col("b.dataset").alias("dataset_b"), "level").agg(
+        F.sum("n").alias("n_cells"), F.sum(F.col("n") * F.col("a.own") * F.col("b.own")).alias("n_same")
+    )
+    out = per_level.groupBy("dataset_a", "dataset_b").agg(
+        F.max(F.struct("level", "n_cells")).alias("m"), F.sum("n_same").alias("n_same")
+    )
+    return out.select("dataset_a", "dataset_b", F.col("m.level").cast("int").alias("level"), F.col("m.n_cells").alias("n_cells"), "n_same")
+
+
+def wide_layer(clean: DataFrame) -> DataFrame:
+    """One row per cell with the value of every dataset that has it: ``(h3index, res, layers)``.
+
+    ``layers`` is sorted by dataset name and holds one entry per dataset at most.
+    """
+    out = clean.groupBy("h3index").agg(F.sort_array(F.collect_list(F.struct("dataset", "value"))).alias("layers"))
+    return out.select("h3index", C.resolution(F.col("h3index")).alias("res"), "layers")
+
+
 def quality_report(lines: DataFrame) -> DataFrame:
     """Per dataset: bad ids, bad values, repeated lines, conflicting cells and level range.
 

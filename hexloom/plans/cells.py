@@ -29,10 +29,14 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "cell_rows")
 
 
-def _dataset_names(lines: DataFrame, n: int) -> list[str]:
-    """The first ``n`` dataset names in name order: a small aggregate of the names only."""
-    rows = lines.select("dataset").distinct().orderBy("dataset").limit(n).collect()
-    return [r[0] for r in rows]
+def _closest_pair(lines: DataFrame) -> tuple[str, str]:
+    """The two cell files that share the most clean cells, by name; the first two files if none share any."""
+    met = ly.meeting_levels(cl.clean_cells(lines)).filter(F.col("dataset_a") < F.col("dataset_b"))
+    best = met.filter(F.col("n_same") > 0).orderBy(F.desc("n_same"), "dataset_a", "dataset_b").first()
+    if best is not None:
+        return best["dataset_a"], best["dataset_b"]
+    names = [r[0] for r in lines.select("dataset").distinct().orderBy("dataset").limit(2).collect()]
+    return names[0], names[-1]
 
 
 def cells_drop_nulls(spark: SparkSession, path: str) -> DataFrame:
@@ -143,20 +147,20 @@ def _clean_of(lines: DataFrame, dataset: str) -> DataFrame:
 
 
 def layer_diff(spark: SparkSession, path: str, old: str | None = None, new: str | None = None) -> DataFrame:
-    """Cells added, removed or changed between two cell files (default: the first two by name)."""
+    """Cells added, removed or changed between two cell files (default: the two that share most cells)."""
     lines = _lines(spark, path)
     if old is None or new is None:
-        old, new = _dataset_names(lines, 2)
+        old, new = _closest_pair(lines)
     return ly.layer_diff(_clean_of(lines, old), _clean_of(lines, new))
 
 
 def dataset_overlay(
     spark: SparkSession, path: str, a: str | None = None, b: str | None = None, res: int = 5, agg: str = "sum"
 ) -> DataFrame:
-    """Two cell files rolled up to ``res`` and paired cell by cell (default: the first two by name)."""
+    """Two cell files rolled up to ``res`` and paired cell by cell (default: the two that share most cells)."""
     lines = _lines(spark, path)
     if a is None or b is None:
-        a, b = _dataset_names(lines, 2)
+        a, b = _closest_pair(lines)
     return ly.overlay(_clean_of(lines, a), _clean_of(lines, b), res, agg)
 
 
@@ -164,7 +168,7 @@ def cell_table_merge(spark: SparkSession, path: str, stored: str | None = None,
     """Store one cell file as a table, upsert another into it, return the table."""
     lines = _lines(spark, path)
     if stored is None or incoming is None:
-        stored, incoming = _dataset_names(lines, 2)
+        stored, incoming = _closest_pair(lines)
     table = work_dir(spark, "cell-table")
     old = _clean_of(lines, stored).withColumn("source", F.lit("old"))
     ly.write_cell_table(old.select("h3index", "res", "value", "source"), table)
@@ -172,6 +176,18 @@ def cell_table_merge(spark: SparkSession, path: str, stored: str | None = None,
     return spark.read.parquet(table).select("h3index", F.col("res").cast("int"), "value", "source")
 
 
+def pyramid_parameters(spark: SparkSession, path: str) -> DataFrame:
+    """At which level each pair of cell files meets, to choose levels and files for comparisons."""
+    return ly.meeting_levels(_clean(spark, path))
+
+
+def wide_layer_build(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """All cell files combined into one table of cells, stored by level and tile at ``out``."""
+    out = out or work_dir(spark, "wide-layer")
+    tbl.write_by_tile(tbl.with_tile_key(ly.wide_layer(_clean(spark, path))), out)
+    return spark.read.parquet(out).select("h3index", F.col("res").cast("int"), "layers")
+
+
 def dataset_tiles_all_zooms(spark: SparkSession, path: str, dataset: str = "population_count_r10", agg: str = "mean") -> DataFrame:
     """Every tile of one cell file at every zoom as JSON, written partitioned by tile level."""
     lines = _lines(spark, path).filter(F.col("dataset") == dataset)
@@ -303,12 +319,33 @@ SELECT l.dataset, n_lines, n_null_id, n_invalid_id, n_null_value, n_nan, n_nonpo
 FROM lines l JOIN dist d ON l.dataset = d.dataset LEFT JOIN cells c ON l.dataset = c.dataset
 """
 
-_FIRST_TWO = "(SELECT dataset FROM (SELECT DISTINCT dataset FROM cell_rows) ORDER BY dataset LIMIT 1 OFFSET {k})"
+# The two cell files that share the most clean cells at level 5 or finer.
+_CLOSEST_PAIR = """
+pair AS (SELECT a.dataset AS first, b.dataset AS second FROM clean a JOIN clean b ON a.h3index = b.h3index AND a.dataset < b.dataset
+         WHERE a.res >= 5 GROUP BY 1, 2 ORDER BY count(*) DESC, 1, 2 LIMIT 1)
+"""
 
-CELL_FILE_DIFF_SQL = f"""
+CELL_FILE_MEETINGS_SQL = f"""
 WITH {Q.clean_cells_cte()},
-o AS (SELECT h3index, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=0)}),
-n AS (SELECT h3index, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=1)})
+up AS (SELECT DISTINCT dataset, l AS level, {Q.parent('h3index', 'l')} AS cell, res = l AS own
+       FROM clean, (SELECT unnest(range(5, 16)) AS l) WHERE l <= res),
+held AS (SELECT dataset, level, cell, bool_or(own) AS own FROM up GROUP BY ALL),
+met AS (SELECT a.dataset AS dataset_a, b.dataset AS dataset_b, a.level, count(*) AS n_cells,
+               count(*) FILTER (WHERE a.own AND b.own) AS n_same
+        FROM held a JOIN held b ON a.cell = b.cell AND a.dataset <= b.dataset GROUP BY 1, 2, 3)
+SELECT dataset_a, dataset_b, max(level)::INTEGER AS level, max_by(n_cells, level) AS n_cells, sum(n_same)::BIGINT AS n_same
+FROM met GROUP BY 1, 2
+"""
+
+WIDE_LAYER_SQL = f"""
+WITH {Q.clean_cells_cte()}
+SELECT h3index, res, list({{'dataset': dataset, 'value': value}} ORDER BY dataset) AS layers FROM clean GROUP BY 1, 2
+"""
+
+CELL_FILE_DIFF_SQL = f"""
+WITH {Q.clean_cells_cte()}, {_CLOSEST_PAIR},
+o AS (SELECT h3index, value FROM clean WHERE dataset = (SELECT first FROM pair)),
+n AS (SELECT h3index, value FROM clean WHERE dataset = (SELECT second FROM pair))
 SELECT coalesce(o.h3index, n.h3index) AS h3index,
        CASE WHEN o.h3index IS NULL THEN 'added' WHEN n.h3index IS NULL THEN 'removed' ELSE 'changed' END AS status,
        o.value AS old_value, n.value AS new_value
@@ -317,18 +354,18 @@ WHERE o.h3index IS NULL OR n.h3index IS NULL OR o.value <> n.value
 """
 
 CELL_FILE_OVERLAY_SQL = f"""
-WITH {Q.clean_cells_cte()},
+WITH {Q.clean_cells_cte()}, {_CLOSEST_PAIR},
 a AS (SELECT {Q.parent('h3index', '5')} AS p, sum(value) AS v, count(*) AS n FROM clean
-      WHERE dataset = {_FIRST_TWO.format(k=0)} AND res >= 5 GROUP BY 1),
+      WHERE dataset = (SELECT first FROM pair) AND res >= 5 GROUP BY 1),
 b AS (SELECT {Q.parent('h3index', '5')} AS p, sum(value) AS v, count(*) AS n FROM clean
-      WHERE dataset = {_FIRST_TWO.format(k=1)} AND res >= 5 GROUP BY 1)
+      WHERE dataset = (SELECT second FROM pair) AND res >= 5 GROUP BY 1)
 SELECT a.p AS h3index, a.v AS value_a, b.v AS value_b, a.n AS n_a, b.n AS n_b FROM a JOIN b ON a.p = b.p
 """
 
 CELL_TABLE_AFTER_MERGE_SQL = f"""
-WITH {Q.clean_cells_cte()},
-o AS (SELECT h3index, res, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=0)}),
-n AS (SELECT h3index, res, value FROM clean WHERE dataset = {_FIRST_TWO.format(k=1)})
+WITH {Q.clean_cells_cte()}, {_CLOSEST_PAIR},
+o AS (SELECT h3index, res, value FROM clean WHERE dataset = (SELECT first FROM pair)),
+n AS (SELECT h3index, res, value FROM clean WHERE dataset = (SELECT second FROM pair))
 SELECT h3index, res, value, 'new' AS source FROM n
 UNION ALL SELECT h3index, res, value, 'old' AS source FROM o WHERE h3index NOT IN (SELECT h3index FROM n)
 """

@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, bool):
         return ("3bool", v)
     if isinstance(v, int):
-        return ("2num", float(v))
+        return ("2num", v)
     if isinstance(v, pd.Timestamp):
         ts = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         return ("4ts", ts.value)
@@ -54,6 +54,8 @@ def _close(a, b, rel: float) -> bool:
         return False
     if a[0] == "2num":
         x, y = a[1], b[1]
+        if isinstance(x, int) and isinstance(y, int):
+            return x == y  # ids differ in their last digits, so whole numbers are compared exactly
         return x == y or abs(x - y) <= rel * max(abs(x), abs(y), 1e-300)
     if a[0] in ("5map", "6seq"):
         return len(a[1]) == len(b[1]) and all(_close(p, q, rel) for p, q in zip(a[1], b[1]))
