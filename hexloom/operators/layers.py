@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hexloom.functions import cells as C
 from hexloom.operators.tiles import value_columns
-from hexloom.session import checkpointed
+from hexloom.sources import changes
 
 
 def layer_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -180,49 +180,21 @@ def level_profile(layer: DataFrame) -> DataFrame:
     )
 
 
-def cell_group(cell):
-    """Coarse storage group of a cell (its base cell), the second partition level of cell tables."""
-    return C.base_cell(cell)
+CELL_TABLE = "h3index long, value double, source string, res int"
 
 
-def write_cell_table(cells: DataFrame, path: str) -> None:
-    """Replace a stored cell table: ``(h3index, res, value, source)`` partitioned by level and base cell."""
-    (
-        cells.withColumn("cell_group", cell_group(F.col("h3index")))
-        .repartitionByRange("res", "cell_group", "h3index")
-        .sortWithinPartitions("h3index")
-        .write.mode("overwrite")
-        .partitionBy("res", "cell_group")
-        .parquet(path)
-    )
+def merge_cells(cells: DataFrame, path: str, source: str) -> None:
+    """Upsert clean ``(h3index, res, value)`` cells into the stored table at ``path``, marked with ``source``.
 
+    The cells are one more change of the table, partitioned by level: stored
+    cells are never rewritten, and :func:`read_cell_table` lets the last change
+    win.  Applying the same cells twice gives the same table.
+    """
+    rows = cells.select("h3index", "res", F.col("value").cast("double").alias("value"), F.lit(source).alias("source"))
+    spread = rows.repartitionByRange("res", "h3index").sortWithinPartitions("res", "h3index")
+    changes.write_change(spread, path, partition_by=("res",))
 
-def merge_cells(spark: SparkSession, path: str, incoming: DataFrame) -> None:
-    """Upsert ``(h3index, value)`` cells into the stored table at ``path``.
 
-    Only the ``(res, cell_group)`` partitions that receive a cell are read and
-    rewritten (dynamic partition overwrite); all other partitions stay as they
-    are.  Incoming cells win and are marked ``source = 'new'``.  Applying the
-    same cells twice gives the same table.
-    """
-    new = incoming.select(
-        "h3index",
-        C.resolution(F.col("h3index")).alias("res"),
-        F.col("value").cast("double").alias("value"),
-        F.lit("new").alias("source"),
-    ).withColumn("cell_group", cell_group(F.col("h3index")))
-    stored = spark.read.parquet(path)
-    touched = new.select("res", "cell_group").distinct()
-    old = stored.join(touched, ["res", "cell_group"], "left_semi").join(new.select("h3index"), "h3index", "left_anti")
-    merged = old.select("h3index", "res", "value", "source", "cell_group").unionByName(
-        new.select("h3index", "res", "value", "source", "cell_group")
-    )
-    merged = checkpointed(merged)
-    (
-        merged.repartitionByRange("res", "cell_group", "h3index")
-        .sortWithinPartitions("h3index")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("res", "cell_group")
-        .parquet(path)
-    )
+def read_cell_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table's newest cells: ``(h3index, res, value, source)``."""
+    return changes.newest_rows(spark, path, CELL_TABLE, ["h3index", "res"]).select("h3index", "res", "value", "source")

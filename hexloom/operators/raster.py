@@ -187,54 +187,62 @@ CELL_SCHEMA = _T.StructType(
 )
 
 
+CELLS_PER_PIECE = 200_000
+
+
+def _pieces(t, res: int, c0: int, c1: int, r0: int, r1: int):
+    """Halve a pixel window until each part holds about ``CELLS_PER_PIECE`` cells at most, or is one pixel.
+
+    Yields ``(c0, c1, r0, r1, west, south, east, north)``.
+    """
+    cols, rows = _np.array([c0, c1, c1, c0], float), _np.array([r0, r0, r1, r1], float)
+    lng = t["a"] * cols + t["b"] * rows + t["c"]
+    lat = t["d"] * cols + t["e"] * rows + t["f"]
+    west, east, south, north = lng.min(), lng.max(), lat.min(), lat.max()
+    share = (east - west) / 360.0 * abs(_np.sin(_np.radians(north)) - _np.sin(_np.radians(south))) / 2.0
+    if share * (2 + 120 * 7.0**res) <= CELLS_PER_PIECE or (c1 - c0 == 1 and r1 - r0 == 1):
+        yield c0, c1, r0, r1, west, south, east, north
+    elif c1 - c0 >= r1 - r0:
+        half = (c0 + c1) // 2
+        yield from _pieces(t, res, c0, half, r0, r1)
+        yield from _pieces(t, res, half, c1, r0, r1)
+    else:
+        half = (r0 + r1) // 2
+        yield from _pieces(t, res, c0, c1, r0, half)
+        yield from _pieces(t, res, c0, c1, half, r1)
+
+
 def _block_cells(pdf_iter):
     """Per block: cells at the block's level whose centre pixel lies in the block (and window).
 
     Pixel ownership is the floor of the whole raster's inverse affine at the
-    cell centre, so a cell belongs to exactly one block whatever the blocking.
+    cell centre, so a cell belongs to exactly one block, and to one piece of
+    it, whatever the cuts.  Each piece's cells leave the task before the next.
     """
     from hexloom.functions import h3core
 
     for pdf in pdf_iter:
-        out_r, out_c, out_v = [], [], []
         for row in pdf.itertuples(index=False):
             t = row.transform
             a, b, c, d, e, f = (float(t[k]) for k in ("a", "b", "c", "d", "e", "f"))
             c0, r0, bw, bh = int(row.col_off), int(row.row_off), int(row.block_width), int(row.block_height)
-            lo_c, hi_c = max(c0, int(row.win_c0)), min(c0 + bw, int(row.win_c1))
-            lo_r, hi_r = max(r0, int(row.win_r0)), min(r0 + bh, int(row.win_r1))
-            lo_c, lo_r = max(lo_c, 0), max(lo_r, 0)
-            hi_c, hi_r = min(hi_c, int(row.width)), min(hi_r, int(row.height))
+            lo_c, hi_c = max(c0, int(row.win_c0), 0), min(c0 + bw, int(row.win_c1), int(row.width))
+            lo_r, hi_r = max(r0, int(row.win_r0), 0), min(r0 + bh, int(row.win_r1), int(row.height))
             if hi_c <= lo_c or hi_r <= lo_r:
                 continue
-            cols = _np.array([lo_c, hi_c, hi_c, lo_c], float)
-            rows = _np.array([lo_r, lo_r, hi_r, hi_r], float)
-            lng = a * cols + b * rows + c
-            lat = d * cols + e * rows + f
-            cells = h3core.box_cover(lng.min(), lat.min(), lng.max(), lat.max(), int(row.res))
-            if len(cells) == 0:
-                continue
-            cl, cn = h3core.cell_to_latlng(cells)
-            det = a * e - b * d
-            colf = (e * (cn - c) - b * (cl - f)) / det
-            rowf = (-d * (cn - c) + a * (cl - f)) / det
-            ci = _np.floor(colf).astype(_np.int64)
-            ri = _np.floor(rowf).astype(_np.int64)
-            inside = (ci >= lo_c) & (ci < hi_c) & (ri >= lo_r) & (ri < hi_r)
-            if not inside.any():
-                continue
             vals = _np.asarray(row.values, float)
-            idx = (ri[inside] - r0) * bw + (ci[inside] - c0)
-            ok = (idx >= 0) & (idx < len(vals))
-            out_r.append(_np.full(int(ok.sum()), row.raster_id, dtype=object))
-            out_c.append(cells[inside][ok])
-            out_v.append(vals[idx[ok]])
-        if out_c:
-            yield _pd.DataFrame(
-                {"raster_id": _np.concatenate(out_r), "h3index": _np.concatenate(out_c), "value": _np.concatenate(out_v)}
-            )
-        else:
-            yield _pd.DataFrame({"raster_id": [], "h3index": _np.zeros(0, _np.int64), "value": _np.zeros(0)})
+            det = a * e - b * d
+            for p0, p1, q0, q1, *box in _pieces(t, int(row.res), lo_c, hi_c, lo_r, hi_r):
+                cells = h3core.box_cover(*box, int(row.res))
+                if len(cells) == 0:
+                    continue
+                cl, cn = h3core.cell_to_latlng(cells)
+                ci = _np.floor((e * (cn - c) - b * (cl - f)) / det).astype(_np.int64)
+                ri = _np.floor((-d * (cn - c) + a * (cl - f)) / det).astype(_np.int64)
+                idx = (ri - r0) * bw + (ci - c0)
+                ok = (ci >= p0) & (ci < p1) & (ri >= q0) & (ri < q1) & (idx < len(vals))
+                if ok.any():
+                    yield _pd.DataFrame({"raster_id": row.raster_id, "h3index": cells[ok], "value": vals[idx[ok]]})
 
 
 def sample_to_cells(blocks: DataFrame, headers: DataFrame, res=None, windows: DataFrame | None = None) -> DataFrame:
@@ -275,6 +283,8 @@ def sample_to_cells(blocks: DataFrame, headers: DataFrame, res=None, windows: Da
         "height", "width", "transform", "res", "win_c0", "win_r0", "win_c1", "win_r1",
     )
     cells = j.mapInPandas(_block_cells, CELL_SCHEMA)
+    # A NaN pixel leaves pandas as null.
+    cells = cells.withColumn("value", F.coalesce("value", F.lit(float("nan"))))
     nd = h.select("raster_id", "nodata")
     return cells.join(nd, "raster_id").filter(~is_nodata(F.col("value"), F.col("nodata"))).select(
         "raster_id", "h3index", "value"

@@ -109,6 +109,11 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def start_levels(like: DataFrame, out_path: str) -> None:
+    """Begin a new table of levels: an empty one takes the place of an earlier run's."""
+    like.limit(0).write.mode("overwrite").partitionBy("res").parquet(out_path)
+
+
 def pyramid_materialized(
     spark: SparkSession,
     clean: DataFrame,
@@ -124,8 +129,8 @@ def pyramid_materialized(
     ``r`` and the stored level ``r + 1`` only, so memory holds one level at a
     time and each level's lineage starts at storage.  A level whose folder
     holds a completed write is not recomputed, so a stopped run resumes at the
-    first missing level.  The staging folder is removed at the end; only the
-    level partitions remain.  Returns the stored table read back.
+    first missing level.  The staging folder is removed at the end, so only the
+    level partitions remain and the next run replaces them.  Returns the stored table read back.
     """
     _check_agg(agg)
     from hexloom.operators.clean import at_finest_level
@@ -133,6 +138,7 @@ def pyramid_materialized(
     stage = f"{out_path}/_base"
     cols = [*keys, "h3index", "value"]
     if not _exists(spark, f"{stage}/_SUCCESS"):
+        start_levels(clean.select(*cols, "res"), out_path)
         base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
         base.repartitionByRange("res", "h3index").write.mode("overwrite").partitionBy("res").parquet(stage)
     present = _stored_levels(spark, stage)

@@ -1,9 +1,10 @@
 """Jobs over raw cell files: cleaning, ids, roll-ups, pyramids, compaction and comparisons.
 
 Each job takes a session and the folder holding the input tables and returns
-a DataFrame.  Jobs that store data write below the session's shared
-checkpoint folder (see :mod:`hexloom.session`) and return what they stored,
-read back.
+a DataFrame.  Jobs that store data take the path to store it at, replace what
+an earlier run left there, and return what they stored, read back.  Without a
+path they use a new folder below the session's shared checkpoint folder (see
+:mod:`hexloom.session`).
 """
 
 from __future__ import annotations
@@ -113,9 +114,11 @@ def pyramid(spark: SparkSession, path: str, last_res: int = 0, agg: str = "mean"
     return ru.pyramid(_clean(spark, path), last_res, agg)
 
 
-def pyramid_materialized(spark: SparkSession, path: str, last_res: int = 0, agg: str = "mean") -> DataFrame:
-    """The pyramid with each level stored and read back before the next."""
-    out = work_dir(spark, "pyramid")
+def pyramid_materialized(
+    spark: SparkSession, path: str, last_res: int = 0, agg: str = "mean", out: str | None = None
+) -> DataFrame:
+    """The pyramid with each level stored at ``out`` and read back before the next; a stopped run resumes."""
+    out = out or work_dir(spark, "pyramid")
     return ru.pyramid_materialized(spark, _clean(spark, path), last_res, agg, out)
 
 
@@ -164,16 +167,17 @@ def dataset_overlay(
     return ly.overlay(_clean_of(lines, a), _clean_of(lines, b), res, agg)
 
 
-def cell_table_merge(spark: SparkSession, path: str, stored: str | None = None, incoming: str | None = None) -> DataFrame:
-    """Store one cell file as a table, upsert another into it, return the table."""
+def cell_table_merge(
+    spark: SparkSession, path: str, stored: str | None = None, incoming: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Store one cell file in a cell table, upsert another into it, return the table."""
     lines = _lines(spark, path)
     if stored is None or incoming is None:
         stored, incoming = _closest_pair(lines)
-    table = work_dir(spark, "cell-table")
-    old = _clean_of(lines, stored).withColumn("source", F.lit("old"))
-    ly.write_cell_table(old.select("h3index", "res", "value", "source"), table)
-    ly.merge_cells(spark, table, _clean_of(lines, incoming).select("h3index", "value"))
-    return spark.read.parquet(table).select("h3index", F.col("res").cast("int"), "value", "source")
+    table = table or work_dir(spark, "cell-table")
+    ly.merge_cells(_clean_of(lines, stored), table, "old")
+    ly.merge_cells(_clean_of(lines, incoming), table, "new")
+    return ly.read_cell_table(spark, table)
 
 
 def pyramid_parameters(spark: SparkSession, path: str) -> DataFrame:
@@ -188,12 +192,14 @@ def wide_layer_build(spark: SparkSession, path: str, out: str | None = None) ->
     return spark.read.parquet(out).select("h3index", F.col("res").cast("int"), "layers")
 
 
-def dataset_tiles_all_zooms(spark: SparkSession, path: str, dataset: str = "population_count_r10", agg: str = "mean") -> DataFrame:
+def dataset_tiles_all_zooms(
+    spark: SparkSession, path: str, dataset: str = "population_count_r10", agg: str = "mean", out: str | None = None
+) -> DataFrame:
     """Every tile of one cell file at every zoom as JSON, written partitioned by tile level."""
     lines = _lines(spark, path).filter(F.col("dataset") == dataset)
     pyr = ru.pyramid(cl.clean_cells(lines), 0, agg)
     tiles = tl.column_tiles(pyr.select("h3index", "res", "value"), "value")
-    out = work_dir(spark, "dataset-tiles")
+    out = out or work_dir(spark, "dataset-tiles")
     tiles.select(C.to_hex(F.col("tile_id")).alias("tile"), "tile_res", "n_entries", "payload").write.mode(
         "overwrite"
     ).partitionBy("tile_res").json(out, compression="gzip")
@@ -201,22 +207,27 @@ def dataset_tiles_all_zooms(spark: SparkSession, path: str, dataset: str = "popu
     return back.select("tile", F.col("tile_res").cast("int"), "n_entries", "payload")
 
 
-def cell_csv_sink(spark: SparkSession, path: str) -> DataFrame:
+def cell_csv_sink(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write clean cells as decimal-id CSV per dataset: the finest level with a header, coarser levels appended."""
     clean = _clean(spark, path)
     finest = clean.groupBy("dataset").agg(F.max("res").alias("__finest"))
     keyed = clean.join(finest, "dataset")
-    out = work_dir(spark, "cell-csv")
+    out = out or work_dir(spark, "cell-csv")
     csv_io.write_cell_csv(keyed.filter(F.col("res") == F.col("__finest")), out, "overwrite")
     csv_io.write_cell_csv(keyed.filter(F.col("res") < F.col("__finest")), out, "append")
     return csv_io.read_written_cell_csv(spark, out)
 
 
-def cell_file_load(spark: SparkSession, path: str, dataset: str = "population_count_r10") -> DataFrame:
-    """Load one cell file into a layer table stored by level and tile; return the table."""
+def cell_file_load(
+    spark: SparkSession, path: str, dataset: str = "population_count_r10", table: str | None = None
+) -> DataFrame:
+    """Load one cell file into the layer table stored at ``table``, replacing its contents; return the table.
+
+    Lines without a valid id go to ``<table>-quarantine``.
+    """
     lines = _lines(spark, path).filter(F.col("dataset") == dataset).select("h3index", "value")
-    table = work_dir(spark, "layer-table")
-    tbl.load_cell_file(lines, table, work_dir(spark, "quarantine"))
+    table = table or work_dir(spark, "layer-table")
+    tbl.load_cell_file(lines, table, f"{table}-quarantine")
     return spark.read.parquet(table).select("h3index", "value", F.col("res").cast("int"))
 
 

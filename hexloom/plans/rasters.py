@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.functions import cells as C
+from hexloom.operators import catalog as cat
+from hexloom.operators import compact as cp
+from hexloom.operators import overviews
 from hexloom.operators import raster as rs
 from hexloom.operators import rollup as ru
+from hexloom.operators.clean import positive_value
 from hexloom.plans.io import read_table
 from hexloom.session import checkpointed, work_dir
+from hexloom.sources import changes, geotiff
+from hexloom.sources import tables as tbl
 
-
-# Given when stored cells are read, so that raster ids made of digits stay text.
-RASTER_CELLS = "raster_id string, h3index long, res int, value double"
+RASTER_CELLS = "h3index long, value double, raster_id string, res int"
+SERVED_CELLS = "h3index long, value double, tile long, h3_table_name string, res int"
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
@@ -66,46 +71,68 @@ def raster_to_cells(spark: SparkSession, path: str, res: int = 8) -> DataFrame:
     return rs.sample_to_cells(_band1(spark, path), _headers(spark, path), res)
 
 
-def _ingest_base(
+def _levelled(headers: DataFrame) -> DataFrame:
+    """Headers with each raster's own cell level as ``res``."""
+    return headers.join(rs.raster_levels(headers).select("raster_id", "res"), "raster_id")
+
+
+def _base_cells(blocks: DataFrame, headers: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Clean cells of band-1 ``blocks`` at the level in ``headers`` (optionally only those of ``windows``)."""
+    cells = rs.sample_to_cells(blocks, headers, None, windows)
+    return cells.filter(positive_value()).withColumn("res", C.resolution(F.col("h3index")))
+
+
+def _store(cells: DataFrame, out: str) -> DataFrame:
+    """Store cells by raster and level; each raster's cells replace its earlier ones. Returns the table."""
+    spread = cells.select("h3index", "value", "raster_id", "res").repartitionByRange("raster_id", "res", "h3index")
+    changes.write_change(spread, out, partition_by=("raster_id", "res"))
+    stored = changes.newest_sets(cells.sparkSession, out, RASTER_CELLS, ["raster_id"])
+    return stored.select("raster_id", "h3index", "res", "value")
+
+
+def raster_ingest(
+    spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean", out: str | None = None
+) -> DataFrame:
+    """Rasters to cleaned cells at their own levels plus overviews, stored at ``out`` by raster and level."""
+    base = checkpointed(_base_cells(_band1(spark, path), _levelled(_headers(spark, path))))
+    return _store(ru.pyramid(base, last_res, agg, keys=("raster_id",)), out or work_dir(spark, "raster-cells"))
+
+
+def ingest_files(
     spark: SparkSession,
-    path: str,
-    windows: DataFrame | None = None,
-    headers: DataFrame | None = None,
-    blocks: DataFrame | None = None,
+    folder: str,
+    out: str | None = None,
+    nodata: float | None = None,
+    last_res: int | None = 0,
+    agg: str = "mean",
 ) -> DataFrame:
-    """Clean cells of every raster at its own level (optionally only those of ``windows``).
+    """GeoTIFF files of ``folder`` to map-ready cells: ``(raster_id, kind, h3index, res, value)``.
 
-    ``headers`` (with a ``res`` column) and ``blocks`` (band 1, each block
-    once) may be given precomputed, as the windowed ingest does.
+    ``nodata`` (0 and NaN included) replaces every file's own.  The cells at each
+    raster's level and their overviews are stored at ``<out>/cells``, a compact
+    copy of the former at ``<out>/compact``; ``kind`` tells ``base``, ``overview``
+    and ``compact`` rows apart.
     """
-    if headers is None:
-        raw = _headers(spark, path)
-        headers = raw.join(rs.raster_levels(raw).select("raster_id", "res"), "raster_id")
-    if blocks is None:
-        blocks = _band1(spark, path)
-    cells = rs.sample_to_cells(blocks, headers, None, windows)
-    positive = F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") > 0)
-    return cells.filter(positive).withColumn("res", C.resolution(F.col("h3index")))
-
-
-def _write_cells(df: DataFrame, out: str) -> None:
-    """Write cells partitioned by raster and level, replacing only the rasters being written."""
-    (
-        df.repartitionByRange("raster_id", "res", "h3index")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("raster_id", "res")
-        .parquet(out)
+    out = out or work_dir(spark, "raster-files")
+    headers = checkpointed(_levelled(geotiff.read_headers(spark, folder)))
+    if nodata is not None:
+        headers = headers.withColumn("nodata", F.lit(float(nodata)))
+    base = checkpointed(_base_cells(geotiff.read_blocks(headers), headers))
+    cells = _store(ru.pyramid(base, last_res, agg, keys=("raster_id",)), f"{out}/cells")
+    compact = _store(cp.compact(base, keys=("raster_id",)), f"{out}/compact")
+    own = headers.select("raster_id", F.col("res").alias("own_res"))
+    kind = F.when(F.col("res") == F.col("own_res"), "base").otherwise("overview")
+    both = cells.join(own, "raster_id").withColumn("kind", kind).drop("own_res").unionByName(
+        compact.withColumn("kind", F.lit("compact"))
     )
+    return both.select("raster_id", "kind", "h3index", "res", "value")
 
 
-def raster_ingest(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:
-    """Rasters to cleaned cells at their own levels plus overviews, written by raster and level."""
-    base = checkpointed(_ingest_base(spark, path))
-    cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
-    out = work_dir(spark, "raster-cells")
-    _write_cells(cells, out)
-    return spark.read.schema(RASTER_CELLS).parquet(out).select("raster_id", "h3index", "res", "value")
+def raster_mosaic(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """All rasters merged into one seamless layer with overviews, stored at ``out`` by level."""
+    base = checkpointed(_base_cells(_band1(spark, path), _levelled(_headers(spark, path))))
+    merged = overviews.mosaic(base.select("h3index", "value"), out or work_dir(spark, "mosaic"))
+    return merged.select("h3index", "res", "value", "source")
 
 
 def raster_ingest_windowed(
@@ -115,6 +142,7 @@ def raster_ingest_windowed(
     last_res: int | None = None,
     agg: str = "mean",
     work: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """The raster ingest window by window with stored windows and levels; resumable.
 
@@ -128,7 +156,7 @@ def raster_ingest_windowed(
     stage = work or work_dir(spark, "raster-windows")
     # Levels and de-duplicated band-1 blocks are stored once; each window then
     # reads only the blocks that overlap it.
-    headers = checkpointed(raw.join(rs.raster_levels(raw).select("raster_id", "res"), "raster_id"))
+    headers = checkpointed(_levelled(raw))
     blocks = checkpointed(_band1(spark, path))
     grid = max(int(splits), 1)
     for i in range(grid):
@@ -137,63 +165,51 @@ def raster_ingest_windowed(
             if ru._exists(spark, f"{target}/_SUCCESS"):
                 continue
             w = wins.filter((F.col("i") == i) & (F.col("j") == j))
-            _ingest_base(spark, path, w, headers, blocks).write.mode("overwrite").parquet(target)
-    base = spark.read.parquet(f"{stage}/_win_*")
-    levels = f"{stage}/levels"
-    cells = ru.pyramid_materialized(spark, base, last_res, agg, levels, keys=("raster_id",))
-    out = work_dir(spark, "raster-cells")
-    _write_cells(cells, out)
-    return spark.read.schema(RASTER_CELLS).parquet(out).select("raster_id", "h3index", "res", "value")
+            _base_cells(blocks, headers, w).write.mode("overwrite").parquet(target)
+    base = spark.read.parquet(*[f"{stage}/_win_{i}_{j}" for i in range(grid) for j in range(grid)])
+    cells = ru.pyramid_materialized(spark, base, last_res, agg, f"{stage}/levels", keys=("raster_id",))
+    return _store(cells, out or work_dir(spark, "raster-cells"))
 
 
-def raster_publish(spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean") -> DataFrame:
-    """Each raster ingested, stored as a served table laid out by level and tile, and catalogued."""
-    from hexloom.operators import catalog as cat
-    from hexloom.sources import tables as tbl
+def raster_publish(
+    spark: SparkSession,
+    path: str,
+    last_res: int | None = None,
+    agg: str = "mean",
+    out: str | None = None,
+    catalog: str | None = None,
+) -> DataFrame:
+    """Each raster ingested, stored as a served table laid out by level and tile, and catalogued.
 
+    Served tables lie at ``out``, one per raster, and replace earlier ones of
+    the same raster.  The catalog stored at ``catalog`` starts from ``layer_meta``.
+    """
     headers = _headers(spark, path)
-    # The converted cells are stored once: the level selection and the range
-    # partitioning below each read them again.
-    base = checkpointed(_ingest_base(spark, path))
+    out, catalog = out or work_dir(spark, "served"), catalog or work_dir(spark, "catalog")
+    base = checkpointed(_base_cells(_band1(spark, path), _levelled(headers)))
     cells = ru.pyramid(base, last_res, agg, keys=("raster_id",))
-    root = work_dir(spark, "served")
-    table = F.regexp_replace(F.col("raster_id"), "-", "_")
-    served = cells.withColumn("h3_table_name", table)
-    keyed = tbl.with_tile_key(served, 5)
-    (
-        keyed.repartitionByRange("h3_table_name", "res", "tile", "h3index")
-        .sortWithinPartitions("h3_table_name", "res", "tile", "h3index")
-        .write.mode("overwrite")
-        .partitionBy("h3_table_name", "res")
-        .parquet(root)
+    table = F.regexp_replace("raster_id", "-", "_").alias("h3_table_name")
+    served = tbl.with_tile_key(cells.select("h3index", "value", table, "res"), 5)
+    order = ["h3_table_name", "res", "tile", "h3index"]
+    changes.write_change(
+        served.repartitionByRange(*order).sortWithinPartitions(*order), out, partition_by=("h3_table_name", "res")
     )
-    stored = spark.read.parquet(root)
+    names = headers.select(table, F.regexp_extract(F.col("path"), r"([^/\\]+?)(\.[^./\\]*)?$", 1).alias("name"))
+    stored = changes.newest_sets(spark, out, SERVED_CELLS, ["h3_table_name"]).join(names, "h3_table_name", "left_semi")
     entries = stored.groupBy("h3_table_name").agg(
-        F.min("res").cast("int").alias("min_res"),
-        F.max("res").cast("int").alias("max_res"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    names = headers.select(
-        F.regexp_replace("raster_id", "-", "_").alias("h3_table_name"),
-        F.regexp_extract(F.col("path"), r"([^/\\]+?)(\.[^./\\]*)?$", 1).alias("name"),
-    )
-    fresh = entries.join(names, "h3_table_name").select(
-        "h3_table_name",
-        F.lit("value").alias("column_name"),
-        "min_res",
-        "max_res",
-        "min_value",
-        "max_value",
-        "name",
-        F.lit(None).cast("string").alias("description"),
-        F.lit(None).cast("string").alias("unit"),
+        F.min("res").alias("min_res"), F.max("res").alias("max_res"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
     )
-    meta = read_table(spark, path, "layer_meta")
-    kept = meta.join(fresh.select("h3_table_name", "column_name"), ["h3_table_name", "column_name"], "left_anti")
-    kept.select(*cat.CATALOG_FIELDS).unionByName(fresh.select(*cat.CATALOG_FIELDS)).write.mode("overwrite").parquet(
-        work_dir(spark, "catalog")
+    none = F.lit(None).cast("string")
+    fresh = checkpointed(
+        entries.join(names, "h3_table_name").select(
+            "h3_table_name", F.lit("value").alias("column_name"), "min_res", "max_res", "min_value", "max_value", "name",
+            none.alias("description"), none.alias("unit"),
+        )
     )
+    meta = cat.stored_catalog(spark, catalog, read_table(spark, path, "layer_meta"))
+    kept = meta.join(fresh, ["h3_table_name", "column_name"], "left_anti")
+    cat.store_catalog(kept.select(*cat.CATALOG_FIELDS).unionByName(fresh.select(*cat.CATALOG_FIELDS)), catalog)
     return fresh
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hexloom.functions import cells as C
 from hexloom.operators import catalog as cat
 from hexloom.operators import layers as ly
+from hexloom.operators import overviews
 from hexloom.operators import requests as rq
 from hexloom.operators.skew import salted_join
 from hexloom.operators import tiles as tl
@@ -74,10 +75,13 @@ def tile_batch(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def tile_export(spark: SparkSession, path: str, column: str = "population") -> DataFrame:
-    """Every non-empty tile of one column written as gzip JSON, partitioned by tile level."""
+def tile_export(spark: SparkSession, path: str, column: str = "population", out: str | None = None) -> DataFrame:
+    """Every non-empty tile of one column written as gzip JSON lines to ``<out>/<column>``, partitioned by tile level.
+
+    An earlier export of the column is replaced; those of other columns stay.
+    """
     tiles = tl.column_tiles(_layer(spark, path), column)
-    out = work_dir(spark, f"tiles-{column}")
+    out = f"{out or work_dir(spark, 'tiles')}/{column}"
     tiles.select(C.to_hex(F.col("tile_id")).alias("tile"), "tile_res", "n_entries", "payload").write.mode(
         "overwrite"
     ).partitionBy("tile_res").json(out, compression="gzip")
@@ -232,13 +236,25 @@ def layer_tile_config(spark: SparkSession, path: str) -> DataFrame:
     return cat.layer_tile_config(_meta(spark, path))
 
 
-def catalog_refresh(spark: SparkSession, path: str) -> DataFrame:
-    """Recomputed catalog entries, merged into a stored copy of the catalog."""
-    fresh, merged = cat.catalog_refresh(_layer(spark, path), _meta(spark, path), LAYER)
-    merged.write.mode("overwrite").parquet(work_dir(spark, "catalog"))
+def catalog_refresh(spark: SparkSession, path: str, catalog: str | None = None) -> DataFrame:
+    """Recomputed catalog entries, merged into the catalog stored at ``catalog``.
+
+    The first run starts that catalog from the ``layer_meta`` table.
+    """
+    catalog = catalog or work_dir(spark, "catalog")
+    fresh, merged = cat.catalog_refresh(_layer(spark, path), cat.stored_catalog(spark, catalog, _meta(spark, path)), LAYER)
+    cat.store_catalog(merged, catalog)
     return fresh
 
 
+def layer_fill_overviews(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The served table with missing coarser values filled from finer ones, stored at ``out`` by level."""
+    layer = _layer(spark, path)
+    cols = tl.value_columns(layer)
+    full = overviews.fill_overviews(layer, cols, out or work_dir(spark, "filled-layer"))
+    return full.select("h3index", "res", *cols, "filled")
+
+
 def catalog_consistency_check(spark: SparkSession, path: str) -> DataFrame:
     """What is wrong with each catalog entry."""
     return cat.catalog_consistency(_meta(spark, path), {LAYER: _layer(spark, path)})
