@@ -49,8 +49,9 @@ def test_csv_sink_header_only_on_overwrite(spark):
     assert sorted((r.h3index, r.value) for r in back.collect()) == [(599686042433355775, 1.0), (599686042433355776, 2.0)]
 
 
-def _tiff(path, arr, tiles, deflate, nodata, transform):
-    """A minimal little-endian GeoTIFF writer for made-up test rasters."""
+def write_tiff(path, arr, tiles, deflate, nodata, transform, big=False):
+    """A minimal little-endian GeoTIFF (or BigTIFF) writer for made-up test rasters."""
+    num, room, start = ("Q", 8, 16) if big else ("I", 4, 8)
     h, w = arr.shape
     cw, ch = (16, 16) if tiles else (w, 3)
     across, down = -(-w // cw), -(-h // ch)
@@ -62,7 +63,7 @@ def _tiff(path, arr, tiles, deflate, nodata, transform):
             full[: part.shape[0], : part.shape[1]] = part
             raw = full.tobytes() if tiles else full[: min(ch, h - ty * ch)].tobytes()
             chunks.append(zlib.compress(raw) if deflate else raw)
-    pos = 8
+    pos = start
     body = b""
     offs = []
     for c in chunks:
@@ -78,20 +79,21 @@ def _tiff(path, arr, tiles, deflate, nodata, transform):
         entries += [(273, 4, offs), (278, 4, [ch]), (279, 4, [len(x) for x in chunks])]
     entries += [(33550, 12, [a, -e, 0.0]), (33922, 12, [0.0, 0.0, 0.0, c0, f, 0.0]), (42113, 2, nd)]
     fmt = {3: "H", 4: "I", 12: "d", 2: "s"}
-    ifd_pos = 8 + len(body)
-    extra_pos = ifd_pos + 2 + 12 * len(entries) + 4
-    ifd = struct.pack("<H", len(entries))
+    ifd_pos = start + len(body)
+    ifd = struct.pack("<Q" if big else "<H", len(entries))
+    extra_pos = ifd_pos + len(ifd) + (4 + 2 * room) * len(entries) + room
     extra = b""
     for tag, typ, vals in entries:
         payload = vals if typ == 2 else struct.pack("<" + fmt[typ] * len(vals), *vals)
-        if len(payload) <= 4:
-            ifd += struct.pack("<HHI", tag, typ, len(vals)) + payload.ljust(4, b"\0")
+        if len(payload) <= room:
+            ifd += struct.pack("<HH" + num, tag, typ, len(vals)) + payload.ljust(room, b"\0")
         else:
-            ifd += struct.pack("<HHII", tag, typ, len(vals), extra_pos + len(extra))
+            ifd += struct.pack("<HH" + 2 * num, tag, typ, len(vals), extra_pos + len(extra))
             extra += payload
-    ifd += struct.pack("<I", 0)
+    ifd += struct.pack("<" + num, 0)
     with open(path, "wb") as fh:
-        fh.write(b"II" + struct.pack("<HI", 42, ifd_pos) + body + ifd + extra)
+        head = struct.pack("<HHHQ", 43, 8, 0, ifd_pos) if big else struct.pack("<HI", 42, ifd_pos)
+        fh.write(b"II" + head + body + ifd + extra)
 
 
 def test_geotiff_strips_and_tiles_read_every_pixel(spark):
@@ -99,10 +101,12 @@ def test_geotiff_strips_and_tiles_read_every_pixel(spark):
     arr = (np.arange(35 * 21).reshape(35, 21) * 0.5).astype("f4")
     arr[3, 4] = np.nan
     t = (0.01, 0.0, -120.0, 0.0, -0.01, 38.0)
-    _tiff(f"{d}/tiled.tif", arr, True, True, -9999.0, t)
-    _tiff(f"{d}/striped.tif", arr, False, False, -9999.0, t)
+    write_tiff(f"{d}/tiled.tif", arr, True, True, -9999.0, t)
+    write_tiff(f"{d}/striped.tif", arr, False, False, -9999.0, t)
+    write_tiff(f"{d}/big.tif", arr, True, False, -9999.0, t, big=True)
     px = geotiff.read_pixels(spark, d, chunks_per_window=2)
     got = px.groupBy("raster_id").agg(F.count("*").alias("n"), F.sum(F.when(~F.isnan("value"), F.col("value"))).alias("s")).collect()
+    assert {r.raster_id for r in got} == {"tiled", "striped", "big"}
     for r in got:
         assert r.n == 35 * 21 and abs(r.s - float(np.nansum(arr))) < 1e-6
     one = px.filter((F.col("raster_id") == "tiled") & (F.col("row") == 10) & (F.col("col") == 20)).first()
