@@ -32,10 +32,15 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _closest_pair(lines: DataFrame) -> tuple[str, str]:
     """The two cell files that share the most clean cells, by name; the first two files if none share any."""
-    met = ly.meeting_levels(cl.clean_cells(lines)).filter(F.col("dataset_a") < F.col("dataset_b"))
-    best = met.filter(F.col("n_same") > 0).orderBy(F.desc("n_same"), "dataset_a", "dataset_b").first()
+    clean = cl.clean_cells(lines).filter(F.col("res") >= 5)
+    # Cells are counted by the set of files that hold them; pairs come from those few sets.
+    files = clean.groupBy("h3index").agg(F.sort_array(F.collect_list("dataset")).alias("files"))
+    sets = files.filter(F.size("files") > 1).groupBy("files").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sets.select("n", "files", F.explode("files").alias("a")).select("n", "a", F.explode("files").alias("b"))
+    shared = pairs.filter(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    best = shared.orderBy(F.desc("n"), "a", "b").first()
     if best is not None:
-        return best["dataset_a"], best["dataset_b"]
+        return best["a"], best["b"]
     names = [r[0] for r in lines.select("dataset").distinct().orderBy("dataset").limit(2).collect()]
     return names[0], names[-1]
 
