@@ -16,6 +16,7 @@ from hexloom.functions import cells as C
 from hexloom.operators import clean as cl
 from hexloom.operators import compact as cp
 from hexloom.operators import layers as ly
+from hexloom.operators import refresh
 from hexloom.operators import rollup as ru
 from hexloom.operators import tiles as tl
 from hexloom.plans import cell_sql as Q
@@ -185,6 +186,23 @@ def cell_table_merge(
     return ly.read_cell_table(spark, table)
 
 
+def tile_refresh(
+    spark: SparkSession, path: str, stored: str | None = None, incoming: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Update a stored layer with a new cell file and return the tiles this changes, at every zoom.
+
+    The layer at ``out`` keeps its cells, overviews and tiles for the next
+    update.  Where there is none yet, it starts with the cell file ``stored``.
+    """
+    lines = _lines(spark, path)
+    if stored is None or incoming is None:
+        stored, incoming = _closest_pair(lines)
+    out = out or work_dir(spark, "layer")
+    if not refresh.has_layer(spark, out):
+        refresh.store_layer(_clean_of(lines, stored), out)
+    return refresh.refresh(spark, _clean_of(lines, incoming), out)
+
+
 def pyramid_parameters(spark: SparkSession, path: str) -> DataFrame:
     """At which level each pair of cell files meets, to choose levels and files for comparisons."""
     return ly.meeting_levels(_clean(spark, path))
