@@ -54,12 +54,16 @@ def rollup(cells: DataFrame, res: int, agg: str, keys=("dataset",)) -> DataFrame
 def rollup_finest(clean: DataFrame, res: int, agg: str, keys=("dataset",)) -> DataFrame:
     """Roll each key's finest-level clean cells up to ``res``.
 
-    Keys whose finest level is coarser than ``res`` give no rows.
+    Keys whose finest level is coarser than ``res`` give no rows.  All levels
+    are rolled up in one pass and stored; the finest is then picked from those
+    few rows, so the cells are read and cleaned once.
     """
     from hexloom.operators.clean import at_finest_level
+    from hexloom.session import checkpointed
 
-    base = at_finest_level(clean, keys)
-    return rollup(base.filter(F.col("res") >= res).select(*keys, "h3index", "value"), res, agg, keys)
+    levels = rollup(clean.withColumnRenamed("res", "from_res"), res, agg, (*keys, "from_res"))
+    stored = checkpointed(levels.withColumnRenamed("from_res", "res"))
+    return at_finest_level(stored, keys).select(*keys, "h3index", "value")
 
 
 def pyramid(clean: DataFrame, last_res: int | None, agg: str = "mean", keys=("dataset",)) -> DataFrame:
@@ -103,12 +107,6 @@ def _stored_levels(spark: SparkSession, path: str) -> list[int]:
     return out
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created earlier in the same run."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def start_levels(like: DataFrame, out_path: str) -> None:
     """Begin a new table of levels: an empty one takes the place of an earlier run's."""
     like.limit(0).write.mode("overwrite").partitionBy("res").parquet(out_path)
@@ -124,37 +122,35 @@ def pyramid_materialized(
 ) -> DataFrame:
     """The pyramid with every level stored as partition ``res=r`` of ``out_path``.
 
-    The base cells are staged once, partitioned by level, in a hidden folder of
+    The clean cells are staged once, partitioned by level, in a hidden folder of
     ``out_path``.  Level ``r`` is then built from the staged base rows of level
     ``r`` and the stored level ``r + 1`` only, so memory holds one level at a
     time and each level's lineage starts at storage.  A level whose folder
     holds a completed write is not recomputed, so a stopped run resumes at the
-    first missing level.  The staging folder is removed at the end, so only the
-    level partitions remain and the next run replaces them.  Returns the stored table read back.
+    first missing level.  The staging folder is emptied at the end, which tells
+    the next run to replace the table.  Returns the stored table read back.
     """
     _check_agg(agg)
-    from hexloom.operators.clean import at_finest_level
+    from hexloom.session import checkpointed
 
     stage = f"{out_path}/_base"
     cols = [*keys, "h3index", "value"]
-    if not _exists(spark, f"{stage}/_SUCCESS"):
+    if not (_stored_levels(spark, stage) and _exists(spark, f"{stage}/_SUCCESS")):
         start_levels(clean.select(*cols, "res"), out_path)
-        base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
-        base.repartitionByRange("res", "h3index").write.mode("overwrite").partitionBy("res").parquet(stage)
-    present = _stored_levels(spark, stage)
-    if not present:
-        _delete_own(spark, stage)
+        clean.select(*cols, "res").repartitionByRange("res", "h3index").write.mode("overwrite").partitionBy("res").parquet(stage)
+    if not _stored_levels(spark, stage):
         return clean.select(*keys, "h3index", F.col("res").cast("int"), "value").limit(0)
     staged = spark.read.parquet(stage)
-    lo, hi = min(present), max(present)
+    finest = checkpointed(staged.groupBy(*keys).agg(F.max("res").alias("res")))  # one row per key
+    lo, hi = finest.agg(F.min("res"), F.max("res")).first()
     bottom = lo if last_res is None else min(lo, last_res)
     for r in range(hi, bottom - 1, -1):
         if _exists(spark, f"{out_path}/res={r}/_SUCCESS"):
             continue
-        here = staged.filter(F.col("res") == r).select(*cols)
+        here = staged.filter(F.col("res") == r).join(finest, [*keys, "res"]).select(*cols)
         if last_res is not None and last_res <= r < hi:
             prev = spark.read.parquet(f"{out_path}/res={r + 1}").select(*cols)
             here = here.unionByName(rollup(prev, r, agg, keys))
         here.write.mode("overwrite").parquet(f"{out_path}/res={r}")
-    _delete_own(spark, stage)
+    start_levels(clean.select(*cols, "res"), stage)
     return spark.read.parquet(out_path).select(*keys, "h3index", F.col("res").cast("int"), "value")

@@ -21,7 +21,7 @@ from hexloom.operators import rollup as ru
 from hexloom.operators import tiles as tl
 from hexloom.plans import cell_sql as Q
 from hexloom.plans.io import read_table
-from hexloom.session import work_dir
+from hexloom.session import checkpointed, work_dir
 from hexloom.sources import csv as csv_io
 from hexloom.sources import jdbc as jdbc_io
 from hexloom.sources import tables as tbl
@@ -129,7 +129,7 @@ def pyramid_materialized(
 
 
 def _finest_clean(spark: SparkSession, path: str) -> DataFrame:
-    return cl.at_finest_level(_clean(spark, path)).select("dataset", "h3index", "value")
+    return cl.at_finest_level(checkpointed(_clean(spark, path))).select("dataset", "h3index", "value")
 
 
 def compact_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +139,7 @@ def compact_cells(spark: SparkSession, path: str) -> DataFrame:
 
 def uncompact_cells(spark: SparkSession, path: str) -> DataFrame:
     """The compacted cells expanded back to each dataset's finest level."""
-    clean = _clean(spark, path)
+    clean = checkpointed(_clean(spark, path))
     finest = clean.groupBy("dataset").agg(F.max("res").alias("__finest"))
     compacted = cp.compact(cl.at_finest_level(clean).select("dataset", "h3index", "value"))
     keyed = compacted.join(finest, "dataset")
@@ -232,7 +232,7 @@ def dataset_tiles_all_zooms(
 
 def cell_csv_sink(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write clean cells as decimal-id CSV per dataset: the finest level with a header, coarser levels appended."""
-    clean = _clean(spark, path)
+    clean = checkpointed(_clean(spark, path))
     finest = clean.groupBy("dataset").agg(F.max("res").alias("__finest"))
     keyed = clean.join(finest, "dataset")
     out = out or work_dir(spark, "cell-csv")
