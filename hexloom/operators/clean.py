@@ -85,10 +85,8 @@ def at_finest_level(cells: DataFrame, keys=("dataset",)) -> DataFrame:
 
     The per-key maximum is a tiny aggregate joined back on the key; adaptive
     execution broadcasts it after measuring it, so a key holding a large share
-    of the rows is never gathered into one task.  It is an inner join on the
-    unique ``(key, res)`` pairs rather than a semi-join, which the optimizer
-    would push below the input's aggregation and so stop both sides from
-    sharing one computation of the input.
+    of the rows is never gathered into one task.  Both sides of the join read
+    ``cells``, so pass stored rows where computing them is dear.
     """
     if not keys:
         finest = cells.agg(F.max("res").alias("__finest"))
