@@ -26,9 +26,6 @@ STANDS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
-JOINTS = " .-_*"
-"""Characters put between the letters of one word."""
-
 SYMBOLS = 27
 """Letters a to z as 1 to 26, and 0 for everything between words."""
 
@@ -50,6 +47,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SPACED = re.compile(r"(?<!\S)[^\W\d_](?: [^\W_]){2,}(?![^\W_])")
 _STRETCHED = re.compile(r"[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*")
 _SINGLES = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}$")
+"""Letters of one word with a joint after each but the last."""
+
 _EDGES = ".,;:?!%&#*'\"()[]{}<>/\\|=~`"
 """Punctuation around a word; inside one it may stand for a letter."""
 
@@ -90,13 +89,10 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
 
 def _lattice(hidden: str) -> list[list[tuple[str, float]]]:
     """What each character of a hidden word may stand for, with its cost."""
-    joined = len(hidden) > 2 and hidden[1] in JOINTS
     slots: list[list[tuple[str, float]]] = []
     for i, c in enumerate(hidden):
         run = i - len(hidden[:i].rstrip(c))  # equal characters before this one
-        if joined and i % 2:
-            slots.append([("", 0.0)])
-        elif run > 1:
+        if run > 1:
             continue  # of a run of one character at most two count
         elif c in STANDS_FOR:
             price = SWAP_COST + math.log(len(STANDS_FOR[c]))
@@ -144,7 +140,9 @@ def restored_words(text: str, decode: Callable[[str], str]) -> set[str]:
         if core.isalpha():
             words.add(core)
         elif _SINGLES.match(core):
-            words.add(decode(core))
+            words.add(decode(core[::2]))
+            if "*" in core:  # a star may also stand for a letter
+                words.add(decode(core))
         elif plain := _WORD.findall(core):
             words.update(w for w in plain if len(w) > 2)
             if any(c in STANDS_FOR for c in core) and core[-3:] != core[-1] * 3:
@@ -155,5 +153,5 @@ def restored_words(text: str, decode: Callable[[str], str]) -> set[str]:
         words.update(decode(m.group()) for m in _STRETCHED.finditer(text))
     blank = code == ord(" ")
     if (blank[1:-2] & blank[3:]).any():
-        words.update(decode(m.group()) for m in _SPACED.finditer(text))
+        words.update(decode(m.group()[::2]) for m in _SPACED.finditer(text))
     return words

@@ -66,6 +66,19 @@ def test_toxic_words_are_learned_and_found_when_hidden(spark, corpus):
     assert [r.doc_id for r in toxicity.drop_toxic(odd, model).orderBy("doc_id").collect()] == [5, 6, 7]
 
 
+@pytest.fixture(scope="module")
+def decode(spark):
+    """Letters counted over a few plain sentences made up for the tests."""
+    text = "you are a stupid man and an idiot but the duck had luck and stuck to a truck in the muck he did a stupid thing to an idiot"
+    docs = spark.createDataFrame([(1, text)] * 50, "doc_id long, text string")
+    return deobfuscate.decoder(deobfuscate.letter_costs(deobfuscate.letter_counts(docs)))
+
+
+@pytest.mark.parametrize("hidden, word", [("d*ck", "duck"), ("l*ck", "luck"), ("st*p*d", "stupid"), ("i-d-i-o-t", "idiot"), ("i*d*i*o*t", "idiot")])
+def test_a_star_in_second_place_stands_for_a_letter(decode, hidden, word):
+    assert word in deobfuscate.restored_words(f"he said {hidden}, twice", decode)
+
+
 def test_nothing_to_learn_gives_one_score(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     for labels in ([], [(1, 0)], [(1, None)]):
