@@ -32,6 +32,8 @@ SYMBOLS = 27
 SWAP_COST, DROP_COST = 0.5, 2.0
 """Negative log probabilities of writing another character for a letter, and one for nothing."""
 
+ONE_LETTER_WORDS = "aiu"
+
 _LETTERS = 0x250  # Latin letters with their accented forms lie below
 CHUNK = 1 << 22
 
@@ -44,7 +46,10 @@ def _symbol(code: int) -> int:
 _SYMBOL_OF = np.array([_symbol(c) for c in range(_LETTERS)] + [0], np.int32)
 
 _WORD = re.compile(r"[^\W\d_]+")
-_SPACED = re.compile(r"(?<!\S)[^\W\d_](?: [^\W_]){2,}(?![^\W_])")
+_SPACED = re.compile(r"(?<![^\W_])\S(?:\s+\S){2,}(?![^\W_])")
+"""Single characters set apart by white space; punctuation may stand before the first and after the last."""
+
+_WHITE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
 _STRETCHED = re.compile(r"[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*")
 _SINGLES = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}$")
 """Letters of one word with a joint after each but the last."""
@@ -91,6 +96,9 @@ def _lattice(hidden: str) -> list[list[tuple[str, float]]]:
     """What each character of a hidden word may stand for, with its cost."""
     slots: list[list[tuple[str, float]]] = []
     for i, c in enumerate(hidden):
+        if c == " ":  # between spaced letters, where a word may end
+            slots.append([("", 0.0), (" ", 0.0)])
+            continue
         run = i - len(hidden[:i].rstrip(c))  # equal characters before this one
         if run > 1:
             continue  # of a run of one character at most two count
@@ -105,15 +113,18 @@ def _lattice(hidden: str) -> list[list[tuple[str, float]]]:
 
 
 def decoder(costs: np.ndarray) -> Callable[[str], str]:
-    """A function that finds the likeliest plain word behind a hidden one in lower case."""
+    """A function that finds the likeliest plain word behind a hidden one in lower case.
+
+    A blank in the hidden word is kept where a word likely ends, and left out elsewhere.
+    """
     table = costs.tolist()
 
     @lru_cache(maxsize=100_000)
     def decode(hidden: str) -> str:
-        best = {(0, 0): (0.0, "")}
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # paths as (path before, letter)
         for slot in [*_lattice(hidden), [(" ", 0.0)]]:
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, path) in best.items():
                 for letter, price in slot:
                     if letter:
                         s = int(_SYMBOL_OF[min(ord(letter[0]), _LETTERS)])
@@ -121,13 +132,38 @@ def decoder(costs: np.ndarray) -> Callable[[str], str]:
                     else:
                         key, total = (a, b), cost + price
                     if key not in after or total < after[key][0]:
-                        after[key] = (total, text + letter)
+                        after[key] = (total, (path, letter) if letter else path)
             best = after
-        return min(best.values())[1].strip()
+        path, letters = min(best.values(), key=lambda found: found[0])[1], []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
     return decode
 
 
+def _spaced_words(run: str, decode: Callable[[str], str]) -> set[str]:
+    """The words that a run of single characters may spell.
+
+    Words end where the gap is wider than others, or where the letters make it
+    likely.  As letters alone cannot tell "a stable" from "as table", the run is
+    also read as one word, with and without a one-letter word at either end.
+    """
+    words: set[str] = set()
+    narrow = min(map(len, re.findall(r"\s+", run)))
+    for part in {run, *re.split(rf"\s{{{narrow + 1},}}", run)}:
+        letters = part.split()
+        if not any(c.isalpha() for c in letters):
+            continue
+        words.update(decode(" ".join(letters)).split())
+        first, last = letters[0] in ONE_LETTER_WORDS, letters[-1] in ONE_LETTER_WORDS
+        for start in {0, int(first)}:
+            for end in {0, int(last)}:
+                words.add(decode("".join(letters[start : len(letters) - end])))
+    return words
+
+
 def restored_words(text: str, decode: Callable[[str], str]) -> set[str]:
     """The distinct words of ``text`` in lower case, hidden ones restored."""
     text = text.lower()
@@ -151,7 +187,8 @@ def restored_words(text: str, decode: Callable[[str], str]) -> set[str]:
     same = code[1:] == code[:-1]
     if (same[1:] & same[:-1] & (code[2:] > ord("@"))).any():
         words.update(decode(m.group()) for m in _STRETCHED.finditer(text))
-    blank = code == ord(" ")
-    if (blank[1:-2] & blank[3:]).any():
-        words.update(decode(m.group()[::2]) for m in _SPACED.finditer(text))
+    white = _WHITE[np.minimum(code, len(_WHITE) - 1)]
+    if (white[:-2] & ~white[1:-1] & white[2:]).any():
+        for run in {m.group() for m in _SPACED.finditer(text)}:
+            words |= _spaced_words(run, decode)
     return words

@@ -79,6 +79,22 @@ def test_a_star_in_second_place_stands_for_a_letter(decode, hidden, word):
     assert word in deobfuscate.restored_words(f"he said {hidden}, twice", decode)
 
 
+@pytest.mark.parametrize(
+    "text, word",
+    [
+        ("you are a s t u p i d man", "stupid"),
+        ("1 d 1 o t", "idiot"),
+        ("that s t u p ! d man", "stupid"),
+        ("s  t  u  p  i  d", "stupid"),
+        ("s\tt\nu\tp\ni d.", "stupid"),
+        ("y o u   i d i o t", "idiot"),
+        ("s t u p i d m a n", "stupid"),
+    ],
+)
+def test_spaced_letters_are_joined_to_words(decode, text, word):
+    assert word in deobfuscate.restored_words(text, decode)
+
+
 def test_nothing_to_learn_gives_one_score(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     for labels in ([], [(1, 0)], [(1, None)]):
