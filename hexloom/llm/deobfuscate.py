@@ -55,7 +55,10 @@ _SINGLES = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}$")
 """Letters of one word with a joint after each but the last."""
 
 _EDGES = ".,;:?!%&#*'\"()[]{}<>/\\|=~`"
-"""Punctuation around a word; inside one it may stand for a letter."""
+"""Punctuation around a word; inside one or in front it may stand for a letter."""
+
+_LEAD = re.compile(r"[!|*]*$")
+_TAIL = re.compile(r"(.)\1{2,}$")
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -143,6 +146,15 @@ def decoder(costs: np.ndarray) -> Callable[[str], str]:
     return decode
 
 
+def _without_tail(hidden: str) -> set[str]:
+    """The hidden word with three or more equal characters at its end cut to one; symbols may also be mere decoration."""
+    tail = _TAIL.search(hidden)
+    if not tail:
+        return {hidden}
+    short = hidden[: tail.start() + 1]
+    return {short} if short[-1].isalnum() else {short, short[:-1]}
+
+
 def _spaced_words(run: str, decode: Callable[[str], str]) -> set[str]:
     """The words that a run of single characters may spell.
 
@@ -173,6 +185,8 @@ def restored_words(text: str, decode: Callable[[str], str]) -> set[str]:
             words.add(token)
             continue
         core = token.strip(_EDGES)
+        if core and token[0] in "!|*\"'([{<" and (lead := _LEAD.search(token[: token.index(core)]).group()):
+            words.update(decode(form) for form in _without_tail(lead + core))
         if core.isalpha():
             words.add(core)
         elif _SINGLES.match(core):
@@ -181,8 +195,8 @@ def restored_words(text: str, decode: Callable[[str], str]) -> set[str]:
                 words.add(decode(core))
         elif plain := _WORD.findall(core):
             words.update(w for w in plain if len(w) > 2)
-            if any(c in STANDS_FOR for c in core) and core[-3:] != core[-1] * 3:
-                words.add(decode(core))
+            if any(c in STANDS_FOR for c in core):
+                words.update(decode(form) for form in _without_tail(core))
     code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     same = code[1:] == code[:-1]
     if (same[1:] & same[:-1] & (code[2:] > ord("@"))).any():

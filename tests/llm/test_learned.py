@@ -95,6 +95,11 @@ def test_spaced_letters_are_joined_to_words(decode, text, word):
     assert word in deobfuscate.restored_words(text, decode)
 
 
+@pytest.mark.parametrize("hidden", ["st*p1ddd", "$tup1d$$$", "$tup1d", "!diot", "(!d1ot)", "|diottt"])
+def test_words_with_long_ends_or_symbols_in_front_are_restored(decode, hidden):
+    assert deobfuscate.restored_words(f"such a {hidden}!", decode) & {"stupid", "idiot"}
+
+
 def test_nothing_to_learn_gives_one_score(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     for labels in ([], [(1, 0)], [(1, None)]):
