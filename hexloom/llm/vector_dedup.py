@@ -3,8 +3,8 @@
 A rotation learned on a bounded sample turns vectors into balanced binary
 codes.  Each table groups the vectors of one label by some bits of their code,
 and vectors that share a group are compared by the cosine of the originals.
-The number of bits per table grows with the logarithm of the data, and the
-number of tables follows from the wanted recall.
+The number of bits per table grows with the logarithm of the data, and tables
+are added until they find the wanted share of simulated pairs.
 
 Equal vectors are compared once.  Groups are cut into blocks, and a task
 compares two blocks at a time.  It returns a count of links per vector and one
@@ -33,6 +33,15 @@ SAMPLE = 20_000
 BLOCK = 1024
 """Vectors per block of a group, about."""
 
+PAIRS = 20_000
+"""Simulated pairs that the number of tables is chosen by."""
+
+ROW_WORK = 128
+"""Comparisons that take as long as bringing a vector to its group, about."""
+
+MOST_TABLES = 1000
+"""Keys that need more tables than this are too long."""
+
 ROUNDS = 30
 
 
@@ -51,19 +60,43 @@ def learn_rotation(sample: np.ndarray, seed: int = 0, rounds: int = ROUNDS) -> n
     return turn
 
 
+def _differing_bits(width: int, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Which code bits differ in ``PAIRS`` random pairs of vectors at exactly ``cosine``, one row per pair."""
+    a, b = rng.standard_normal((2, PAIRS, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return (a >= 0) != (cosine * a + math.sqrt(1 - cosine**2) * b >= 0)
+
+
 def plan_tables(per_label: float, width: int, cosine: float = LEAST_COSINE, recall: float = RECALL, seed: int = 0) -> list[list[int]]:
     """The code bits that each table groups by.
 
-    A table takes about ``log2`` of the vectors of a label, less seven, so that
-    its groups hold some hundred each.  Every bit of two vectors at the limit
-    differs with the probability ``angle / pi``.
+    A table takes at most ``log2`` of the vectors of a label, less seven, so
+    that its groups hold some hundred each.  All tables share the bits of one
+    code, so a pair that one table misses is likely missed by others too.
+    Tables are therefore added until they find the wanted share of simulated
+    pairs.  Longer keys need more tables; the length with the least work is
+    taken.  Where no length suffices, one table holds each label as a whole.
     """
-    bits = min(max(math.ceil(math.log2(max(per_label, 2))) - 7, 4), width)
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - agree)) if agree < 1 else 1
+    if width < 2:
+        return [[]]
+    longest = min(max(math.ceil(math.log2(max(per_label, 2))) - 7, 4), width)
     rng = np.random.default_rng(seed)
-    deck = np.concatenate([rng.permutation(width) for _ in range(math.ceil(tables * bits / width) + 1)])
-    return [sorted({int(b) for b in deck[i * bits : (i + 1) * bits]}) for i in range(tables)]
+    differ = _differing_bits(width, cosine, rng)
+    best, least_work = [[]], math.inf
+    for bits in range(min(4, longest), longest + 1):
+        work = ROW_WORK + per_label / 2**bits  # of one vector in one table
+        tables, missed, deck = [], differ, np.empty(0, int)
+        while len(missed) > (1 - recall) * PAIRS and (len(tables) + 1) * work < least_work and len(tables) < MOST_TABLES:
+            if len(deck) < bits:
+                deck = np.concatenate([deck, rng.permutation(width)])
+            tables.append(sorted({int(b) for b in deck[:bits]}))
+            deck = deck[bits:]
+            missed = missed[missed[:, tables[-1]].any(axis=1)]
+        if len(missed) <= (1 - recall) * PAIRS:
+            best, least_work = tables, len(tables) * work
+    return best
 
 
 def _usable() -> Column:
