@@ -106,6 +106,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id; rows without an id stay."""
-    dropped = near_duplicates(docs, shingle, most_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group: the first stored one of the smallest id, or of no id if all lack one.
+
+    Every row counts as a document of its own, also if it repeats an id.
+    """
+    # Stored with their places, rows can be told apart even if all their columns are equal.
+    rows = checkpointed(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("place")))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "place")
+    groups = near_duplicates(rows.select(order.alias("doc_id"), "doc.text"), shingle, most_bits)
+    dropped = groups.where("doc_id.place <> component_id.place").select("doc_id.place")
+    return rows.join(dropped, "place", "left_anti").select("doc.*")

@@ -57,7 +57,14 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert len(got) == len(texts) + 1 and {r.doc_id: r.component_id for r in got} == want
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(want.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat_or_lack(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(5, a), (7, a), (5, b), (3, b), (3, b), (None, c), (None, c), (None, d), (9, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {tuple(r) for r in kept} == {(5, a), (3, b), (None, c), (9, d)}
 
 
 def test_grid_finds_every_pair_of_close_fingerprints(spark):
@@ -73,6 +80,18 @@ def test_grid_finds_every_pair_of_close_fingerprints(spark):
     assert {tuple(sorted(r)) for r in got} == close
 
 
+@pytest.mark.parametrize("per_label", [5e3, 1e6, 6e6, 6e7])
+def test_tables_find_links_at_the_limit_in_labels_of_any_size(per_label):
+    rng = np.random.default_rng(8)
+    a, b = rng.standard_normal((2, 10_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    differ = (a >= 0) != (0.93 * a + np.sqrt(1 - 0.93**2) * b >= 0)
+    tables = vector_dedup.plan_tables(per_label, 62)
+    assert np.mean(np.any([~differ[:, t].any(axis=1) for t in tables], axis=0)) >= 0.96
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
