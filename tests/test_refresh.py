@@ -71,6 +71,25 @@ def test_an_update_equals_building_the_layer_anew(spark, tmp_path):
     assert _same(_tiles(refresh.read_tiles(spark, path).collect()), after)
 
 
+def test_finer_cells_are_averaged_up_and_coarser_ones_refused(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    base = _below(0x85283473FFFFFFF, 1)
+    stored = {c: 1.0 for c in base[:4]}
+    refresh.store_layer(spark.createDataFrame([(c, 6, v) for c, v in stored.items()], CLEAN), path)
+    fine = {c: float(i) for i, c in enumerate(_below(base[3], 2) + _below(base[5], 2))}
+    middle = _parent(next(iter(fine)))  # given at level 7 too, which wins over the mean of its children
+    rows = [(c, 8, v) for c, v in fine.items()] + [(middle, 7, 500.0)]
+    refresh.refresh(spark, spark.createDataFrame(rows, CLEAN), path)
+    sevens: dict[int, list[float]] = {}
+    for c, v in fine.items():
+        sevens.setdefault(_parent(c), []).append(v)
+    means = {c: sum(v) / len(v) for c, v in sevens.items()} | {middle: 500.0}
+    news = {b: sum(v for c, v in means.items() if _parent(c) == b) / 7 for b in (base[3], base[5])}
+    assert _same(_tiles(refresh.read_tiles(spark, path).collect()), _built_anew(stored | news))
+    with pytest.raises(ValueError, match="coarser"):
+        refresh.refresh(spark, spark.createDataFrame([(0x85283473FFFFFFF, 5, 3.0)], CLEAN), path)
+
+
 def test_refresh_of_the_default_cell_files_settles(spark, small, tmp_path):
     out = str(tmp_path / "layer")
     assert cells.tile_refresh(spark, small, out=out).count() > 0
