@@ -113,3 +113,35 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
         ("a/b/w.py", "GPL-3.0", "a/b"),
         (None, None, None),
     }
+
+
+def test_standard_notices_and_licence_texts_are_known(spark):
+    grant = (licences.TEXTS / "MIT.txt").read_text()
+    bsd = (licences.TEXTS / "BSD-2-Clause.txt").read_text()
+    gpl = (licences.TEXTS / "GPL-3.0.txt").read_text()
+    apache = """Copyright 2020 Some Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+    texts = {
+        "mit/LICENSE": ("MIT License\n\nCopyright (c) 2020 Some Authors\n\n" + grant, "MIT"),
+        "untitled/LICENSE": ("Copyright (c) 2020 Some Authors\n\n" + grant, "MIT"),
+        "gpl/COPYING": (gpl, "GPL-3.0"),
+        "reflowed/COPYING": (" ".join(gpl.split()), "GPL-3.0"),
+        "a.py": ("".join(f"# {line}\n" for line in apache.split("\n")) + "import os\n", "Apache-2.0"),
+        "b.c": ("/*\n * Copyright 2020\n" + "".join(f" * {line}\n" for line in bsd.split("\n")) + " */\nint x;\n", "BSD-2-Clause"),
+        "c.js": ("// SPDX-License-Identifier: MIT\nlet x", "MIT"),
+        "d.js": ("// SPDX-License-Identifier: Apache-2.0\nlet x", "Apache-2.0"),
+        "e.md": ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "GPL-3.0"),
+        "f.md": ("Mozilla Public License Version 2.0", "MPL-2.0"),
+        "g.md": ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+        "h.md": ("GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007", "AGPL-3.0"),
+        "i.js": ("// SPDX-License-Identifier: Zlib\nlet x", None),
+        "j.md": ("The driver must hold a licence and show it to the owner of the car before the keys are handed over.", None),
+    }
+    files = spark.createDataFrame([(path, text) for path, (text, _) in texts.items()], "path string, text string")
+    found = {r.path: r.licence for r in licences.scan_licences(spark, files).collect()}
+    assert found == {path: licence for path, (_, licence) in texts.items()}
