@@ -7,10 +7,25 @@ html)`` and ``embeddings (vec_id, embedding, label)``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexloom.llm import decontaminate, html_text, mixing, personal_data, sharding, simhash, toxicity, url_filter, vector_dedup
+from hexloom.llm import (
+    decontaminate,
+    exact_dedup,
+    html_text,
+    mixing,
+    personal_data,
+    repeated_runs,
+    sharding,
+    simhash,
+    token_alignment,
+    toxicity,
+    url_filter,
+    vector_dedup,
+)
 from hexloom.session import checkpointed
 
 
@@ -100,3 +115,66 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = html_text.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The passages of every document that repeat themselves, its longest one, and digests of all and of the rest."""
+    found = repeated_runs.collapse_repeats(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("s"), (-r.period).alias("p"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.s")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.p")).alias("period"),
+        F.expr("1000 * longest.length div -longest.p").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary fall together in every document.
+
+    ``tokenizers`` is the folder of their files ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``, by default that of the variable TOKENIZER_DIR.  Only
+    the driver reads it.
+    """
+    where = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(where, name), "rb") as file:
+            files.append(file.read())
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups", digest))
+    return rated.select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        F.col("n_links").alias("n_groups"),  # one link a group
+        "n_links",
+        "n_best",
+        F.col("times_sum").alias("count_sum"),
+        F.col("groups").alias("groups_sha256"),
+    )
+
+
+EXACT_DUPLICATES_SQL = """
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER same AS keep_id, count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       doc_id = first_value(doc_id) OVER same AS kept, text_sha256
+FROM digests
+WINDOW same AS (PARTITION BY text_sha256 ORDER BY size DESC, doc_id)
+"""
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of all whose texts are equal but for white space."""
+    groups = exact_dedup.duplicate_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
