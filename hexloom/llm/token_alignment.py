@@ -194,11 +194,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     found = rows.select("place", F.explode("links").alias("link"))
     rated = found.join(broadcast_if_small(counts, counts.count(), MOST_BROADCAST_PAIRS), "link")
     sums = rated.groupBy("place").agg(F.count_if("is_best").alias("n_best"), F.sum("times").alias("times_sum"))
-    rest = [c for c in aligned.columns if c != "links"]
     zero = F.lit(0).cast("long")
-    return rows.join(sums, "place", "left").select(
-        *rest,
-        F.size("links").cast("long").alias("n_links"),
-        F.coalesce("n_best", zero).alias("n_best"),
-        F.coalesce("times_sum", zero).alias("times_sum"),
+    whole = rows.withColumn("n_links", F.size("links").cast("long")).drop("links")
+    columns = [c for c in aligned.columns if c != "links"]
+    return whole.join(sums, "place", "left").select(
+        *columns, "n_links", F.coalesce("n_best", zero).alias("n_best"), F.coalesce("times_sum", zero).alias("times_sum")
     )
