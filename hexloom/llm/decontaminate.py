@@ -20,6 +20,8 @@ WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 WINDOW = 13
 MOST_BROADCAST_GRAMS = 2_000_000
 """Grams of at most this many rows (16 bytes each) are broadcast; a larger test set is joined by shuffle."""
+MOST_BROADCAST_WINDOWS = MOST_BROADCAST_GRAMS // 16
+"""The same for whole windows with their words, some 300 bytes each."""
 
 
 def normalised_words(text: Column) -> Column:
@@ -113,7 +115,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
         lambda i: F.struct((F.col("from") + i).alias("start"), F.slice("near", i + 1, F.col("span")).alias("words")),
     )
     seen = found.select("doc_id", "text_hash", "n_words", "span", F.inline(around))
-    seen = seen.join(broadcast_if_small(windows.select("item", "words", F.lit(True).alias("hit")), n, MOST_BROADCAST_GRAMS), "words", "left")
+    seen = seen.join(broadcast_if_small(windows.select("item", "words", F.lit(True).alias("hit")), n, MOST_BROADCAST_WINDOWS), "words", "left")
     place = F.struct("start", (F.col("start") + F.col("span")).alias("end"))
     per_doc = (
         seen.where((F.col("span") == 0) | F.col("hit"))

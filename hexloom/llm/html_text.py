@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -27,10 +28,13 @@ from hexloom.session import ship_package
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr math merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style noscript template svg math object iframe canvas select textarea button".split())
+UNSEEN = frozenset(
+    "head title script style noscript template svg object iframe canvas select textarea button annotation annotation-xml".split()
+)
 CLOSED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY_OWN_KIND = frozenset("li dt dd tr td th option".split())
 HOLDS_OWN_KIND = frozenset("ul ol dl table tbody thead tfoot tr".split())
@@ -38,13 +42,13 @@ HOLDS_OWN_KIND = frozenset("ul ol dl table tbody thead tfoot tr".split())
 # Words in class, id and role that speak for and against main text.
 FOR_TEXT = frozenset("article body content entry main post story text".split())
 AGAINST_TEXT = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs byline caption comment comments cookie cookies "
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments cookie cookies "
     "copyright disclaimer disqus footer form header login masthead menu meta nav navbar navigation newsletter notice "
     "pager pagination popup promo reader related reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe tags toolbar warning widget".split()
 )
 TAGS_FOR = frozenset("article main".split())
-TAGS_AGAINST = frozenset("nav header footer aside form menu dialog address figcaption".split())
+TAGS_AGAINST = frozenset("nav header footer aside form menu dialog".split())
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 AT_ONCE = 200
 """Pages held in parsed form at once."""
@@ -61,15 +65,24 @@ class Page(HTMLParser):
         self.letters, self.linked, self.inline = [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text = [0], []
-        self._unseen = self._links = 0
+        self._tags_open: Counter[str] = Counter()
+        self._unseen_from: int | None = None  # depth of the outermost open element that is not shown
+        self._links = 0
         self.feed(html)
         self.close()
+        self._close(1)
         self._end_block()
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # no line numbers needed
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections are comments up to the next ``>``, as in browsers, whatever they are called."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def _end_block(self) -> None:
+        if self._unseen_from is not None:
+            return  # what is not shown does not cut the block around it
         text = " ".join("".join(self._text).split())
         if text:
             self.blocks.append((self._open[-1], text))
@@ -77,14 +90,22 @@ class Page(HTMLParser):
         self._text = []
 
     def _close(self, depth: int) -> None:
+        if self._unseen_from is not None and depth < self._unseen_from:
+            self._tags_open.subtract(self.tags[node] for node in self._open[self._unseen_from :])
+            del self._open[self._unseen_from :]
+            self._unseen_from = None
         self._end_block()
-        for node in self._open[depth:]:
-            self._unseen -= self.tags[node] in UNSEEN
+        self._tags_open.subtract(self.tags[node] for node in self._open[depth:])
         del self._open[depth:]
-        self._links = 0
+        if self._unseen_from is None:
+            self._links = 0
+        elif depth <= self._unseen_from:
+            self._unseen_from = None
 
     def _last_open(self, tags: frozenset[str] | set[str], walls: frozenset[str] = frozenset()) -> int:
         """Depth of the innermost open element among ``tags``, 0 if none or if one of ``walls`` is closer."""
+        if not any(self._tags_open[tag] for tag in tags):
+            return 0
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
             if tag in tags:
@@ -106,7 +127,8 @@ class Page(HTMLParser):
             self._close(len(self._open) - 1)
         elif tag in CLOSED_BY_OWN_KIND and (depth := self._last_open({tag}, HOLDS_OWN_KIND - {tag})):
             self._close(depth)
-        self._end_block()
+        if tag not in UNSEEN:
+            self._end_block()
         if tag in VOID:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role", "aria-label") and v)
@@ -115,7 +137,9 @@ class Page(HTMLParser):
         self.words.append(frozenset(w.lower() for w in _ATTRIBUTE_WORD.findall(named)))
         self.letters.append(0), self.linked.append(0), self.inline.append(0)
         self._open.append(len(self.tags) - 1)
-        self._unseen += tag in UNSEEN
+        self._tags_open[tag] += 1
+        if tag in UNSEEN and self._unseen_from is None:
+            self._unseen_from = len(self._open) - 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # as browsers do, a slash closes only void elements
@@ -127,7 +151,7 @@ class Page(HTMLParser):
             self._close(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if self._unseen_from is None:
             self._text.append(data)
             if self._links:
                 self.linked[self._open[-1]] += len(data)
@@ -205,5 +229,8 @@ def texts_of(pages: Iterable[str | None], forest: Forest) -> list[str]:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``, the main text of column ``html``; a column ``text`` that is there is replaced."""
+    """``pages`` with ``text``, the main text of column ``html``; a column ``text`` that is there is replaced.
+
+    Every page is read whole, however broken its markup; repeated rows are answered each.
+    """
     return pages.withColumn("text", main_text(train())("html"))

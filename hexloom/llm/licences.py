@@ -187,8 +187,10 @@ def scan_licences(spark: SparkSession, files: DataFrame, notices: dict[str, list
 
     ``found_in`` is the path itself for a notice of the file's own, the
     directory whose licence file counts otherwise, and null with the licence
-    when there is neither.  Of several notices in one file or directory the
-    clearest wins, then the one whose licence comes first by name.  Null or
+    when there is neither.  A licence file whose terms are not known still
+    counts: what lies below it has no licence, rather than that of a directory
+    further up.  Of several notices in one file or directory the clearest wins,
+    then the one whose licence comes first by name.  Null or
     empty texts have no notice, a null path no directory; repeated rows are
     answered each.
     """
@@ -196,7 +198,8 @@ def scan_licences(spark: SparkSession, files: DataFrame, notices: dict[str, list
     clearest = F.min(F.struct((-F.col("cosine")).alias("order"), "licence")).alias("best")
     own = stated.select("path", "key").join(classify_notices(spark, stated, notices or known_notices()), "key").groupBy("path").agg(clearest)
 
-    holders = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(_parent(F.col("path")).alias("above")).agg(F.min("best").alias("best"))
+    licence_files = files.where(F.col("path").rlike(LICENCE_FILE) & F.col("text").rlike(r"\S")).select("path")
+    holders = licence_files.join(own, "path", "left").groupBy(_parent(F.col("path")).alias("above")).agg(F.min("best").alias("best"))
     directories = files.select(_parent(F.col("path")).alias("directory")).where("directory IS NOT NULL").distinct()
     parts = F.split("directory", "/")
     ancestors = F.concat(

@@ -111,6 +111,9 @@ MORE_KINDS = (
     ),
 )
 
+BLOCK = 400
+"""Matches that are gone through at once."""
+
 SPANS = "array<struct<start:int,end:int,score:double>>"
 
 
@@ -126,9 +129,12 @@ def spans_of(text: Column, kind: Kind) -> Column:
     between = F.split(text, kind.pattern, -1)
     parts = F.arrays_zip(found.alias("match"), between.alias("before"), F.slice(between, 2, 2**31 - 1).alias("after"))
 
+    def size(part: Column) -> Column:
+        return F.length(part["before"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        end = state["at"] + size(part)
         near = F.concat_ws("\n", F.right(part["before"], F.lit(NEAR)), F.left(part["after"], F.lit(NEAR)))
         score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.context), 0.3).otherwise(0.0)
         span = F.struct(start.alias("start"), end.alias("end"), score.alias("score"))
@@ -136,11 +142,27 @@ def spans_of(text: Column, kind: Kind) -> Column:
         spans = F.when(good, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(parts, start, add, lambda state: state["spans"])
+    def starts(blocks: Column) -> Column:
+        def skip(state: Column, block: Column) -> Column:
+            end = F.aggregate(block, state["at"], lambda at, part: at + size(part))
+            return F.struct(end.alias("at"), F.array_append(state["starts"], state["at"]).alias("starts"))
+
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), skip, lambda s: s["starts"])
+
+    def spans_in(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda s: s["spans"])
+
+    # Appending copies an array, so matches are gone through in blocks: the work grows little faster than their number.
+    blocks = _bound(parts, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK))))
+    spans = _bound(blocks, lambda b: F.flatten(F.zip_with(b, starts(b), spans_in)))
     return F.when(kind.only_if(text), spans).otherwise(F.array().cast(SPANS))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> DataFrame:
     """``doc_id`` and one array of spans per kind, named after the kind, for every row of ``docs``.
 

@@ -19,6 +19,17 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 0) -> DataFrame:
+    """The ``rows`` rows of ``df`` whose ``key`` has the least hashes; ties go by ``key``.
+
+    Rows with far larger hashes are left out where they are read, so the task
+    that picks the rows sees some ``2 * rows``, whatever the size of ``df``.
+    """
+    draw, share = F.xxhash64(key, F.lit(seed)), 2 * rows / max(df.count(), 1)
+    near = df if share >= 1 else df.where(draw < int(share * 2**64) - 2**63)
+    return near.orderBy(draw, key).limit(rows)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, most: int) -> DataFrame:
     """``df`` marked for broadcast when its counted ``rows`` stay within ``most``; else left to a shuffle join."""
     return F.broadcast(df) if rows <= most else df

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.deobfuscate import decoder, letter_costs, letter_counts, restored_words
+from hexloom.llm.text import hashed_sample
 from hexloom.session import checkpointed, ship_package
 
 FIT_ROWS = 8_000
@@ -111,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 0, rows: int = FIT_ROWS)
         return pd.Series([sorted(word_starts(restored_words(t or "", decode))) for t in texts])
 
     known = labels.where("toxic IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows)
+    chosen = hashed_sample(known, "doc_id", rows, seed)
     sample = checkpointed(docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", starts("text").alias("starts")))
     toxic, every = sample.where("toxic").count(), sample.count()
     share = F.col("toxic") / toxic - F.col("clean") / max(every - toxic, 1)

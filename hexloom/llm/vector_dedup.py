@@ -1,7 +1,7 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned on a bounded sample turns vectors into balanced binary
-codes.  Each table groups the vectors of one label by some bits of their code,
+Vectors are centred on the mean of a bounded sample, as those of many models
+lean one way, and a rotation learned on it turns them into balanced binary codes.  Each table groups the vectors of one label by some bits of their code,
 and vectors that share a group are compared by the cosine of the originals.
 The number of bits per table grows with the logarithm of the data, and tables
 are added until they find the wanted share of simulated pairs.
@@ -14,6 +14,7 @@ link to the first vector of each cluster, never the pairs themselves.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.components import connected_components
+from hexloom.llm.text import hashed_sample
 from hexloom.session import checkpointed, ship_package
 
 LEAST_COSINE = 0.93
@@ -60,16 +62,45 @@ def learn_rotation(sample: np.ndarray, seed: int = 0, rounds: int = ROUNDS) -> n
     return turn
 
 
-def _differing_bits(width: int, cosine: float, rng: np.random.Generator) -> np.ndarray:
-    """Which code bits differ in ``PAIRS`` random pairs of vectors at exactly ``cosine``, one row per pair."""
-    a, b = rng.standard_normal((2, PAIRS, width))
-    a /= np.linalg.norm(a, axis=1, keepdims=True)
+class Coder(NamedTuple):
+    """Turns unit vectors into code bits."""
+
+    centre: np.ndarray
+    turn: np.ndarray
+
+    def bits(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.centre) @ self.turn >= 0
+
+
+def learn_codes(sample: np.ndarray, seed: int = 0) -> Coder:
+    """Codes of at most 62 bits for vectors like the unit vectors of ``sample``."""
+    centre = sample.mean(axis=0) if len(sample) > 1 else np.zeros(sample.shape[1])
+    return Coder(centre, learn_rotation(sample - centre, seed)[:, :62])
+
+
+def _differing_bits(coder: Coder, around: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """Which code bits differ in ``PAIRS`` pairs of a vector of ``around`` and a random one at exactly ``cosine`` to it."""
+    a = around[rng.integers(0, len(around), PAIRS)]
+    b = rng.standard_normal(a.shape)
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b /= np.linalg.norm(b, axis=1, keepdims=True)
-    return (a >= 0) != (cosine * a + math.sqrt(1 - cosine**2) * b >= 0)
+    return coder.bits(a) != coder.bits(cosine * a + math.sqrt(1 - cosine**2) * b)
+
+
+def _unit_vectors(n: int, width: int, rng: np.random.Generator) -> np.ndarray:
+    vectors = rng.standard_normal((n, width))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def plan_tables(per_label: float, width: int, cosine: float = LEAST_COSINE, recall: float = RECALL, seed: int = 0) -> list[list[int]]:
+def plan_tables(
+    per_label: float,
+    width: int,
+    cosine: float = LEAST_COSINE,
+    recall: float = RECALL,
+    seed: int = 0,
+    coder: Coder | None = None,
+    around: np.ndarray | None = None,
+) -> list[list[int]]:
     """The code bits that each table groups by.
 
     A table takes at most ``log2`` of the vectors of a label, less seven, so
@@ -78,12 +109,16 @@ def plan_tables(per_label: float, width: int, cosine: float = LEAST_COSINE, reca
     Tables are therefore added until they find the wanted share of simulated
     pairs.  Longer keys need more tables; the length with the least work is
     taken.  Where no length suffices, one table holds each label as a whole.
+    Pairs are made ``around`` sample vectors and coded by ``coder``; without
+    them vectors count as spread evenly.
     """
     if width < 2:
         return [[]]
     longest = min(max(math.ceil(math.log2(max(per_label, 2))) - 7, 4), width)
     rng = np.random.default_rng(seed)
-    differ = _differing_bits(width, cosine, rng)
+    if coder is None or around is None:
+        coder, around = Coder(np.zeros(width), np.eye(width)), _unit_vectors(PAIRS, width, rng)
+    differ = _differing_bits(coder, around, cosine, rng)
     best, least_work = [[]], math.inf
     for bits in range(min(4, longest), longest + 1):
         work = ROW_WORK + per_label / 2**bits  # of one vector in one table
@@ -172,12 +207,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: fl
     Rows that repeat an id are answered each.
     """
     classes = checkpointed(_classes(vectors))
-    sample = classes.select("width", "embedding").orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(SAMPLE).toPandas()
+    sample = hashed_sample(classes.select("node", "width", "embedding"), "node", SAMPLE, seed).toPandas()
     width = int(sample["width"].mode()[0]) if len(sample) else 1
-    learned = [v / np.linalg.norm(v) for v in map(np.float64, sample.loc[sample["width"] == width, "embedding"])]
-    turn = learn_rotation(np.stack(learned), seed)[:, :62] if learned else np.ones((1, 1))
+    learned = np.array([v / np.linalg.norm(v) for v in map(np.float64, sample.loc[sample["width"] == width, "embedding"])] or [[1.0]])
+    coder = learn_codes(learned, seed)
+    n_bits = coder.turn.shape[1]
     per_label = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    tables = plan_tables(per_label, turn.shape[1], cosine, recall, seed)
+    tables = plan_tables(per_label, n_bits, cosine, recall, seed, coder, learned)
     masks = [sum(1 << b for b in bits) for bits in tables]
 
     ship_package()
@@ -187,8 +223,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: fl
         out = np.zeros(len(embeddings), np.int64)  # vectors of a rarer length all share code 0
         usual = np.flatnonzero(embeddings.map(len).to_numpy() == width)
         if len(usual):
-            signs = np.stack(embeddings.iloc[usual].to_numpy()).astype(np.float64) @ turn >= 0
-            out[usual] = signs @ (1 << np.arange(turn.shape[1], dtype=np.int64))
+            whole = np.stack(embeddings.iloc[usual].to_numpy()).astype(np.float64)
+            bits = coder.bits(whole / np.linalg.norm(whole, axis=1, keepdims=True))
+            out[usual] = bits @ (1 << np.arange(n_bits, dtype=np.int64))
         return pd.Series(out)
 
     parts = [F.struct(F.lit(t).alias("t"), F.col("code").bitwiseAND(F.lit(m)).alias("part")) for t, m in enumerate(masks)]

@@ -145,3 +145,25 @@ You may obtain a copy of the License at
     files = spark.createDataFrame([(path, text) for path, (text, _) in texts.items()], "path string, text string")
     found = {r.path: r.licence for r in licences.scan_licences(spark, files).collect()}
     assert found == {path: licence for path, (_, licence) in texts.items()}
+
+
+def test_an_unknown_licence_file_stops_the_licence_from_above(spark):
+    files = [
+        ("LICENSE", "Released under the MIT License."),
+        ("vendor/LICENSE", "All rights reserved. No copying without a contract."),
+        ("vendor/deep/x.c", "int x;"),
+        ("vendor/y.c", "// SPDX-License-Identifier: MIT\nint y;"),
+        ("blank/COPYING", " \n"),
+        ("blank/z.c", "int z;"),
+    ]
+    table = spark.createDataFrame(files, "path string, text string")
+    got = {r.path: (r.licence, r.found_in) for r in licences.scan_licences(spark, table).collect()}
+    assert got == {
+        "LICENSE": ("MIT", "LICENSE"),
+        "vendor/LICENSE": (None, "vendor"),
+        "vendor/deep/x.c": (None, "vendor"),
+        "vendor/y.c": ("MIT", "vendor/y.c"),
+        "blank/COPYING": ("MIT", ""),
+        "blank/z.c": ("MIT", ""),
+    }
+    assert licences.scan_licences(spark, table.limit(0)).count() == 0

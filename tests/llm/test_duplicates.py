@@ -119,3 +119,23 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     assert sum(got[i].component_id == c for i, c in want.items()) >= 0.98 * len(want)
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, len(rows) - 1, len(rows) - 2, len(rows) - 3))
     assert vector_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_vectors_that_lean_one_way_are_spread_over_groups():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((20_000, 64)) + 1.5 * np.ones(64)  # mean cosine 0.69
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    coder = vector_dedup.learn_codes(vectors[:10_000])
+    near = rng.standard_normal(vectors.shape)
+    near -= (vectors * near).sum(1, keepdims=True) * vectors
+    near = 0.93 * vectors + np.sqrt(1 - 0.93**2) * near / np.linalg.norm(near, axis=1, keepdims=True)
+    tables = vector_dedup.plan_tables(len(vectors), 62, coder=coder, around=vectors[:10_000])
+    codes, others = coder.bits(vectors), coder.bits(near)
+    found = np.any([(codes[:, t] == others[:, t]).all(axis=1) for t in tables], axis=0)
+    assert found.mean() >= 0.95
+    compared = 0
+    for t in tables:
+        _, sizes = np.unique(codes[:, t] @ (1 << np.arange(len(t))), return_counts=True)
+        assert sizes.max() <= 0.1 * len(vectors)
+        compared += (sizes.astype(float) ** 2).sum()
+    assert compared <= 0.5 * len(vectors) ** 2

@@ -113,3 +113,36 @@ def test_letter_costs_are_probabilities(spark):
     costs = deobfuscate.letter_costs(deobfuscate.letter_counts(docs))
     assert costs.shape == (27, 27, 27)
     assert abs(sum(2.718281828 ** -c for c in costs[5, 20]) - 1) < 1e-6
+
+
+ARTICLE = "<article>{}<p>Enough words of the story to be told from menus by any reader.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "html, first",
+    [
+        ("<p>A<script>x < y</script>B <svg><title>t</title><path></svg>c <button>ok</button>d</p>", "AB c d"),
+        ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", "If x=2 holds."),
+        ("<figure><img src=a><figcaption>A caption.</figcaption></figure>", "A caption."),
+        ("<p>one<noscript><div>never</div><p>shown</noscript> two</p>", "one two"),
+        ("<![x]>text <![CDATA[ y ]]><p>z</p>", "text\nz"),
+        ("<p>cut off</p><![endif]", "cut off"),
+    ],
+)
+def test_what_is_not_shown_leaves_blocks_whole(html, first):
+    text = html_text.texts_of([ARTICLE.format(html)], html_text.train())[0]
+    assert text.startswith(first + "\n") or text == first
+
+
+def test_any_markup_is_read_in_linear_time():
+    rng = random.Random(5)
+    bits = ["<", ">", "<!", "<![", "]]>", "<!--", "-->", "<?", "</", "&#x;", "&amp", "&", '"', "'", "=", " ", "p", "script", "<p>", "</p>", "<li>", "<math>"]
+    bits += ["<svg", "<title>", "\0", "doctype", "CDATA[", "[", "-", "/", "<table><tr>", "</table>", "<button>", "<a href=", "\n", "é", "<head>", "<body>"]
+    pages = ["".join(rng.choices(bits, k=rng.randint(1, 40))) for _ in range(5000)]
+    assert len(html_text.texts_of(pages, html_text.train())) == len(pages)
+    deep = "<div>" * 20_000 + "x" + "</section>" * 20_000 + "</b>" * 20_000
+    assert html_text.Page(deep).blocks == [(20_000, "x")]
+
+
+def test_no_pages(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0

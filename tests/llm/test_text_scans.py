@@ -124,3 +124,12 @@ def test_base_spans_equal_plain_patterns(spark):
 def test_checksums_and_context_decide_on_further_kinds(spark, text, kind, found):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert P.find_personal_data(docs).select(F.size(kind)).first()[0] == found
+
+
+def test_a_text_full_of_addresses(spark):
+    n = 200_000
+    docs = spark.range(1).select(F.lit(1).alias("doc_id"), F.repeat(F.lit("a@b.cd "), n).alias("text"))
+    spans = P.find_personal_data(docs, P.BASE_KINDS[:1]).select("email").first()[0]
+    assert [s[:2] for s in (spans[0], spans[401], spans[-1])] == [(0, 6), (401 * 7, 401 * 7 + 6), (7 * n - 7, 7 * n - 1)]
+    assert len(spans) == n
+    assert P.find_personal_data(docs.limit(0)).count() == 0
