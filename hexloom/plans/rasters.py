@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from hexloom.functions import cells as C
 from hexloom.operators import catalog as cat
 from hexloom.operators import compact as cp
-from hexloom.operators import overviews
+from hexloom.operators import mosaics, overviews
 from hexloom.operators import raster as rs
 from hexloom.operators import rollup as ru
 from hexloom.operators.clean import positive_value
 from hexloom.plans.io import read_table
 from hexloom.session import checkpointed, work_dir
-from hexloom.sources import changes, geotiff
+from hexloom.sources import geotiff, versions
 from hexloom.sources import tables as tbl
 
 RASTER_CELLS = "h3index long, value double, raster_id string, res int"
@@ -82,20 +82,20 @@ def _base_cells(blocks: DataFrame, headers: DataFrame, windows: DataFrame | None
     return cells.filter(positive_value()).withColumn("res", C.resolution(F.col("h3index")))
 
 
-def _store(cells: DataFrame, out: str) -> DataFrame:
-    """Store cells by raster and level; each raster's cells replace its earlier ones. Returns the table."""
+def _store(cells: DataFrame, out: str, rasters: DataFrame) -> DataFrame:
+    """Store the cells of ``rasters`` by raster and level in place of all that was stored of them. Returns the table."""
     spread = cells.select("h3index", "value", "raster_id", "res").repartitionByRange("raster_id", "res", "h3index")
-    changes.write_change(spread, out, partition_by=("raster_id", "res"))
-    stored = changes.newest_sets(cells.sparkSession, out, RASTER_CELLS, ["raster_id"])
-    return stored.select("raster_id", "h3index", "res", "value")
+    versions.replace(spread, out, ["raster_id"], rasters, ["res"])
+    return versions.read(cells.sparkSession, out, RASTER_CELLS).select("raster_id", "h3index", "res", "value")
 
 
 def raster_ingest(
     spark: SparkSession, path: str, last_res: int | None = None, agg: str = "mean", out: str | None = None
 ) -> DataFrame:
     """Rasters to cleaned cells at their own levels plus overviews, stored at ``out`` by raster and level."""
-    base = checkpointed(_base_cells(_band1(spark, path), _levelled(_headers(spark, path))))
-    return _store(ru.pyramid(base, last_res, agg, keys=("raster_id",)), out or work_dir(spark, "raster-cells"))
+    headers = _headers(spark, path)
+    base = checkpointed(_base_cells(_band1(spark, path), _levelled(headers)))
+    return _store(ru.pyramid(base, last_res, agg, keys=("raster_id",)), out or work_dir(spark, "raster-cells"), headers)
 
 
 def ingest_files(
@@ -118,8 +118,8 @@ def ingest_files(
     if nodata is not None:
         headers = headers.withColumn("nodata", F.lit(float(nodata)))
     base = checkpointed(_base_cells(geotiff.read_blocks(headers), headers))
-    cells = _store(ru.pyramid(base, last_res, agg, keys=("raster_id",)), f"{out}/cells")
-    compact = _store(cp.compact(base, keys=("raster_id",)), f"{out}/compact")
+    cells = _store(ru.pyramid(base, last_res, agg, keys=("raster_id",)), f"{out}/cells", headers)
+    compact = _store(cp.compact(base, keys=("raster_id",)), f"{out}/compact", headers)
     own = headers.select("raster_id", F.col("res").alias("own_res"))
     kind = F.when(F.col("res") == F.col("own_res"), "base").otherwise("overview")
     both = cells.join(own, "raster_id").withColumn("kind", kind).drop("own_res").unionByName(
@@ -168,7 +168,7 @@ def raster_ingest_windowed(
             _base_cells(blocks, headers, w).write.mode("overwrite").parquet(target)
     base = spark.read.parquet(*[f"{stage}/_win_{i}_{j}" for i in range(grid) for j in range(grid)])
     cells = ru.pyramid_materialized(spark, base, last_res, agg, f"{stage}/levels", keys=("raster_id",))
-    return _store(cells, out or work_dir(spark, "raster-cells"))
+    return _store(cells, out or work_dir(spark, "raster-cells"), raw)
 
 
 def raster_publish(
@@ -181,8 +181,9 @@ def raster_publish(
 ) -> DataFrame:
     """Each raster ingested, stored as a served table laid out by level and tile, and catalogued.
 
-    Served tables lie at ``out``, one per raster, and replace earlier ones of
-    the same raster.  The catalog stored at ``catalog`` starts from ``layer_meta``.
+    Served tables lie at ``out``, one folder per raster that :func:`served_table`
+    reads, and replace earlier ones of the same raster; one without cells has
+    neither table nor entry.  The catalog stored at ``catalog`` starts from ``layer_meta``.
     """
     headers = _headers(spark, path)
     out, catalog = out or work_dir(spark, "served"), catalog or work_dir(spark, "catalog")
@@ -191,11 +192,10 @@ def raster_publish(
     table = F.regexp_replace("raster_id", "-", "_").alias("h3_table_name")
     served = tbl.with_tile_key(cells.select("h3index", "value", table, "res"), 5)
     order = ["h3_table_name", "res", "tile", "h3index"]
-    changes.write_change(
-        served.repartitionByRange(*order).sortWithinPartitions(*order), out, partition_by=("h3_table_name", "res")
-    )
+    tables = headers.select(table).distinct()
+    versions.replace(served.repartitionByRange(*order).sortWithinPartitions(*order), out, ["h3_table_name"], tables, ["res"])
     names = headers.select(table, F.regexp_extract(F.col("path"), r"([^/\\]+?)(\.[^./\\]*)?$", 1).alias("name"))
-    stored = changes.newest_sets(spark, out, SERVED_CELLS, ["h3_table_name"]).join(names, "h3_table_name", "left_semi")
+    stored = versions.read(spark, out, SERVED_CELLS).join(names, "h3_table_name", "left_semi")
     entries = stored.groupBy("h3_table_name").agg(
         F.min("res").alias("min_res"), F.max("res").alias("max_res"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
@@ -208,11 +208,45 @@ def raster_publish(
         )
     )
     meta = cat.stored_catalog(spark, catalog, read_table(spark, path, "layer_meta"))
-    kept = meta.join(fresh, ["h3_table_name", "column_name"], "left_anti")
+    kept = meta.join(tables.withColumn("column_name", F.lit("value")), ["h3_table_name", "column_name"], "left_anti")
     cat.store_catalog(kept.select(*cat.CATALOG_FIELDS).unionByName(fresh.select(*cat.CATALOG_FIELDS)), catalog)
     return fresh
 
 
+def served_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The served table ``(h3index, value, tile, res)`` of one raster published at ``out``, read from its own folder."""
+    current = versions.entries(spark, out)
+    run = None if current is None else current.where(F.col("h3_table_name") == name).first()
+    if run is None:
+        raise ValueError(f"no table {name} at {out}")
+    return spark.read.parquet(f"{out}/run={run['run']}/h3_table_name={name}")
+
+
+def mosaic_update(
+    spark: SparkSession,
+    path: str,
+    arriving: list[str] | None = None,
+    withdrawn: list[str] | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """The mosaic at ``out`` after some rasters arrive and others are withdrawn: all cells that differ.
+
+    By default the first raster arrives and the last one is withdrawn.  Where
+    ``out`` has no mosaic yet, one of all rasters but the arriving is built first.
+    """
+    headers, out = _headers(spark, path), out or work_dir(spark, "mosaic")
+    ends = headers.agg(F.min("raster_id"), F.max("raster_id"), F.count_distinct("raster_id")).first()
+    arriving = ([ends[0]] if ends[2] > 1 else []) if arriving is None else arriving
+    withdrawn = ([ends[1]] if ends[2] > 1 else []) if withdrawn is None else withdrawn
+    is_new = F.col("raster_id").isin(arriving)
+    if not mosaics.is_stored(spark, out):
+        old = headers.where(~is_new)
+        mosaics.update(_base_cells(_band1(spark, path), _levelled(old)), old, out)
+    new = headers.where(is_new)
+    gone = spark.createDataFrame([(r,) for r in withdrawn], "raster_id string")
+    return mosaics.update(_base_cells(_band1(spark, path), _levelled(new)), new.select("raster_id").union(gone), out)
+
+
 def raster_to_pyramid(spark: SparkSession, path: str, splits: int = 2) -> DataFrame:
     """The whole raster ingest with mean overviews down to level 0, window by window."""
     return raster_ingest_windowed(spark, path, splits, last_res=0, agg="mean")
