@@ -6,18 +6,22 @@ from the level just below it: ``mean`` is then a mean of means and ``count``
 counts children (at most 7).  ``sum`` and ``relative_area`` telescope, so a
 cascaded level equals a direct roll-up of the base.
 
-Every level is one aggregation keyed by ``(keys, parent)`` with map-side
-combining; each level is about a seventh of the one before, so a pyramid costs
-little more than its base.
+A pyramid moves its cells once for every five levels: brought together by their
+ancestor five levels up, of which each has at most 16,807 cells below it, they
+are aggregated level after level where they are.  The resumable variant stores
+every level by itself.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.functions import cells as C
 
+LEVELS_AT_ONCE = 5
 AGGREGATIONS = ("sum", "mean", "count", "relative_area")
 
 
@@ -74,18 +78,67 @@ def pyramid(clean: DataFrame, last_res: int | None, agg: str = "mean", keys=("da
     ``last_res=None`` adds no overviews; a ``last_res`` at or above a key's
     finest level adds nothing for that key.  Returns ``(*keys, h3index, res, value)``.
 
-    Levels are stored one by one below the session's shared checkpoint folder
-    (see :func:`pyramid_materialized`): each level then starts from stored rows,
-    which keeps plans flat and lets a lost executor recompute one level only.
+    Every five levels are built by one exchange (see :func:`next_levels`) and
+    stored below the session's shared checkpoint folder, so a lost executor
+    recomputes those only.
     """
     _check_agg(agg)
     from hexloom.operators.clean import at_finest_level
-    from hexloom.session import work_dir
+    from hexloom.session import checkpointed
 
+    base = at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
     if last_res is None:
-        return at_finest_level(clean, keys).select(*keys, "h3index", "res", "value")
-    spark = clean.sparkSession
-    return pyramid_materialized(spark, clean, last_res, agg, work_dir(spark, "pyramid"), keys)
+        return base
+    built = base = checkpointed(base)
+    finest = base.agg(F.max("res")).first()[0]
+    bottoms = range(last_res, finest or 0, LEVELS_AT_ONCE)
+    levels = [base]
+    for bottom in reversed(bottoms):
+        # What the step before has not aggregated yet: its last level, and the cells of coarser keys.
+        start = base if not levels[1:] else built.where(F.col("res") == bottom + LEVELS_AT_ONCE).unionByName(
+            base.where(F.col("res") <= bottom + LEVELS_AT_ONCE)
+        )
+        built = checkpointed(next_levels(start, bottom, agg, keys))
+        levels.append(built)
+    return reduce(DataFrame.unionByName, levels)
+
+
+def next_levels(cells: DataFrame, bottom: int, agg: str, keys=("dataset",)) -> DataFrame:
+    """All overviews of ``(*keys, h3index, res, value)`` cells from the level above them to ``bottom``.
+
+    Cells lie at most five levels below ``bottom`` and, for each key, on one
+    level.  They are moved once, by their ancestor at ``bottom``: grouping by an
+    ancestor in between needs no further exchange.  Each group hands the
+    overviews below it on as a list, of 2,801 at most.
+    """
+    _check_agg(agg)
+    from hexloom.functions.geo import cell_area_km2
+
+    by_area = agg == "relative_area"  # sums of value times area, divided by the overview's own area at the end
+    value = F.col("value") * cell_area_km2(F.col("h3index")) if by_area else F.col("value").cast("double")
+    merged = {"mean": F.avg("value"), "count": F.count(F.lit(1)).cast("double")}.get(agg, F.sum("value"))
+    row = "array<struct<h3index:bigint,res:int,value:double>>"
+    tree = cells.where(F.col("res") > bottom).select(
+        *keys, C.parent("h3index", bottom).alias("root"), "h3index", F.col("res").cast("int").alias("res"),
+        value.alias("value"), F.array().cast(row).alias("below"),
+    ).repartition(*keys, "root")
+    for r in range(bottom + LEVELS_AT_ONCE - 1, bottom - 1, -1):
+        finer = F.max("res") > r  # otherwise the key's cells are met at a later level
+        up = F.when(F.col("res") > r, C.parent("h3index", r)).otherwise(F.col("h3index"))
+        tree = (
+            tree.withColumn("h3index", up)
+            .groupBy(*keys, "root", "h3index")
+            .agg(
+                F.when(finer, merged).otherwise(F.max("value")).alias("value"),
+                F.when(finer, F.lit(r)).otherwise(F.max("res")).alias("res"),
+                F.flatten(F.collect_list("below")).alias("below"),
+                finer.alias("finer"),
+            )
+            .withColumn("below", F.when(F.col("finer"), F.array_append("below", F.struct("h3index", "res", "value"))).otherwise(F.col("below")))
+            .drop("finer")
+        )
+    found = tree.select(*keys, F.inline("below"))
+    return found.withColumn("value", F.col("value") / cell_area_km2(F.col("h3index"))) if by_area else found
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

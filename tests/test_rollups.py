@@ -124,3 +124,15 @@ def test_relative_area_of_a_full_set_of_ones_is_near_one(spark):
     kids = np.array([int(h, 16) for h, _ in ones], np.int64)
     want = H.cell_area_km2(kids).sum() / H.cell_area_km2(np.array([0x862834707FFFFFF], np.int64))[0]
     assert abs(got[0].value - want) <= 1e-9 * want
+
+
+def test_five_levels_take_one_exchange_and_equal_levels_stored_one_by_one(spark, small, tmp_path, capsys):
+    cells = cl.clean_cells(spark.read.parquet(f"{small}/cell_rows.parquet"))
+    rows = spark.createDataFrame([("d", 0x8A2A1072B59FFFF, 10, 1.0)], "dataset string, h3index long, res int, value double")
+    ru.next_levels(rows, 5, "mean").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    for agg in ru.AGGREGATIONS:
+        want = ru.pyramid_materialized(spark, cells, 2, agg, str(tmp_path / agg))
+        both = ru.pyramid(cells, 2, agg).withColumnRenamed("value", "v").join(want, ["dataset", "h3index", "res"], "full")
+        assert both.where("v IS NULL OR value IS NULL OR abs(v - value) > 1e-9 * abs(value)").count() == 0
+    assert ru.pyramid(cells.limit(0), 2).count() == 0
