@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -65,7 +65,7 @@ class Page(HTMLParser):
         self.letters, self.linked, self.inline = [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text = [0], []
-        self._tags_open: Counter[str] = Counter()
+        self._tags_open: dict[str, int] = defaultdict(int)
         self._unseen_from: int | None = None  # depth of the outermost open element that is not shown
         self._links = 0
         self.feed(html)
@@ -89,22 +89,25 @@ class Page(HTMLParser):
             self.letters[self._open[-1]] += len(text)
         self._text = []
 
-    def _close(self, depth: int) -> None:
-        if self._unseen_from is not None and depth < self._unseen_from:
-            self._tags_open.subtract(self.tags[node] for node in self._open[self._unseen_from :])
-            del self._open[self._unseen_from :]
-            self._unseen_from = None
-        self._end_block()
-        self._tags_open.subtract(self.tags[node] for node in self._open[depth:])
+    def _drop(self, depth: int) -> None:
+        for node in self._open[depth:]:
+            self._tags_open[self.tags[node]] -= 1
         del self._open[depth:]
-        if self._unseen_from is None:
+
+    def _close(self, depth: int) -> None:
+        if self._unseen_from is None or depth < self._unseen_from:
+            if self._unseen_from is not None:
+                self._drop(self._unseen_from)
+                self._unseen_from = None
+            self._end_block()
             self._links = 0
-        elif depth <= self._unseen_from:
+        elif depth == self._unseen_from:
             self._unseen_from = None
+        self._drop(depth)
 
     def _last_open(self, tags: frozenset[str] | set[str], walls: frozenset[str] = frozenset()) -> int:
         """Depth of the innermost open element among ``tags``, 0 if none or if one of ``walls`` is closer."""
-        if not any(self._tags_open[tag] for tag in tags):
+        if not any(map(self._tags_open.__getitem__, tags)):
             return 0
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
