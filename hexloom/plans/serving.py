@@ -15,6 +15,7 @@ from hexloom.operators import tiles as tl
 from hexloom.plans import cell_sql as Q
 from hexloom.plans.io import read_table
 from hexloom.session import work_dir
+from hexloom.sources import archive
 from hexloom.sources import tables as tbl
 
 LAYER = "layer_cells"
@@ -76,17 +77,23 @@ def tile_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tile_export(spark: SparkSession, path: str, column: str = "population", out: str | None = None) -> DataFrame:
-    """Every non-empty tile of one column written as gzip JSON lines to ``<out>/<column>``, partitioned by tile level.
+    """Every non-empty tile of one column as a gzip JSON document of its own, in the archive ``<out>/<column>`` by tile level.
 
     An earlier export of the column is replaced; those of other columns stay.
     """
-    tiles = tl.column_tiles(_layer(spark, path), column)
     out = f"{out or work_dir(spark, 'tiles')}/{column}"
-    tiles.select(C.to_hex(F.col("tile_id")).alias("tile"), "tile_res", "n_entries", "payload").write.mode(
-        "overwrite"
-    ).partitionBy("tile_res").json(out, compression="gzip")
-    back = spark.read.schema("tile string, n_entries long, payload string, tile_res int").json(out)
-    return back.select("tile", F.col("tile_res").cast("int"), "n_entries", "payload")
+    tiles = tl.column_tiles(_layer(spark, path), column)
+    tiles = tiles.withColumn("column_name", F.lit(column)).withColumn("tile", C.to_hex(F.col("tile_id")))
+    archive.write_archive(tiles, out)
+    return archive.with_payloads(archive.read_directory(spark, out)).select("tile", "tile_res", "n_entries", "payload")
+
+
+def tile_archive(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The tiles of all layers packed into the archive at ``out``, read back by their byte ranges."""
+    out = out or work_dir(spark, "tile-archive")
+    tiles = tl.all_column_tiles(_layer(spark, path)).withColumn("tile", C.to_hex(F.col("tile_id")))
+    archive.write_archive(tiles, out)
+    return archive.with_payloads(archive.read_directory(spark, out))
 
 
 def tile_decode(spark: SparkSession, path: str) -> DataFrame:

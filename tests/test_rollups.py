@@ -114,6 +114,20 @@ def test_pentagon_compacts_from_six_children(spark):
     assert len(back.collect()) == 6
 
 
+def test_descendants_over_many_levels_merge_back_with_one_exchange_for_five(spark, capsys):
+    # A whole base cell, a pentagon's centre and cells of levels 5 and 6, none of them under another.
+    coarse = [0x802BFFFFFFFFFFF, 0x81083FFFFFFFFFF, 0x8528347BFFFFFFF, 0x85283477FFFFFFF, 0x862834707FFFFFF]
+    cells = spark.createDataFrame([("d", c, float(i)) for i, c in enumerate(coarse)], "dataset string, h3index long, value double")
+    fine = cp.uncompact(cells, 6)
+    assert fine.count() == 7**6 + 1 + 5 * (7**5 - 1) // 6 + 7 + 7 + 1
+    got = cp.compact(fine).collect()
+    assert sorted((r.h3index, r.res, r.value) for r in got) == sorted((c, c >> 52 & 15, float(i)) for i, c in enumerate(coarse))
+    cp._merged(spark.createDataFrame(got).select("dataset", "h3index", "value"), ("dataset",)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.count("Sort") == 1
+    assert cp.compact(fine.limit(0)).count() == 0
+
+
 def test_relative_area_of_a_full_set_of_ones_is_near_one(spark):
     from hexloom.functions import h3core as H
 
