@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.text import ascii_lower
+from hexloom.session import checkpointed
 
 BLOCK_OVER = 0.5
 """A host is blocked when its rate of bad pages is over this ..."""
@@ -137,5 +138,5 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
     rule = F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.text) for r in longest_first])
     ruling = F.coalesce(F.lit(None).cast("string"), *[F.when(r.fits(), r.verdict) for r in longest_first])
     verdict = F.coalesce(ruling, F.when(F.col("bound") > BLOCK_OVER, "block").otherwise("allow"))
-    judged = places.join(host_reputation(hosts), "host", "left")
+    judged = places.join(host_reputation(checkpointed(hosts)), "host", "left")  # read several times
     return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "rate", "bound")
