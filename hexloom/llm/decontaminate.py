@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.llm.text import ascii_lower, broadcast_if_small
+from hexloom.llm.text import ascii_lower, broadcast_if_small, without_rows
+from hexloom.session import checkpointed
 
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 """Letters, digits and everything beyond ASCII; the text is in lower case by then."""
@@ -152,11 +153,11 @@ def is_contaminated(share: int = 20) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the contaminated ones, all columns kept."""
-    bad = (
+    bad = checkpointed(
         contamination_report(docs, benchmark, window)
         .where(is_contaminated())
         .select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"))
         .distinct()
     )
     same = docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_hash"])
-    return docs.join(bad, same, "left_anti")
+    return without_rows(docs, bad, same, MOST_BROADCAST_GRAMS)

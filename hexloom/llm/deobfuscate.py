@@ -98,11 +98,12 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
 def _lattice(hidden: str) -> list[list[tuple[str, float]]]:
     """What each character of a hidden word may stand for, with its cost."""
     slots: list[list[tuple[str, float]]] = []
+    run, before = 0, ""
     for i, c in enumerate(hidden):
+        run, before = run + 1 if c == before else 0, c  # equal characters before this one
         if c == " ":  # between spaced letters, where a word may end
             slots.append([("", 0.0), (" ", 0.0)])
             continue
-        run = i - len(hidden[:i].rstrip(c))  # equal characters before this one
         if run > 1:
             continue  # of a run of one character at most two count
         elif c in STANDS_FOR:

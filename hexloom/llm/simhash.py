@@ -3,8 +3,8 @@
 Fingerprints are embedded as the bit counts of their 32 segments of two bits.
 The Manhattan distance of two such vectors is never more than their number of
 differing bits.  Vectors within distance ``d`` agree fully in all but ``d`` of
-``d + 2`` groups of segments, so the range join over the grid becomes an
-equi-join on the counts of each pair of groups.  Candidates then pass the
+``g`` groups of segments, so the range join over the grid becomes an equi-join
+on the counts of each choice of ``g - d`` groups.  Candidates then pass the
 Manhattan bound and the exact bit distance.  Only distinct fingerprints are
 joined; one of them has at most 2,080 others within two bits, so the links grow
 in proportion to the data.
@@ -20,10 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.components import connected_components
+from hexloom.llm.text import without_rows
 from hexloom.session import checkpointed, ship_package
 
 SHINGLE = 3
 MOST_BITS = 2
+MOST_BROADCAST_PLACES = 4_000_000
+"""Places of dropped rows (8 bytes each) are broadcast up to this number."""
+
+BITS_OF_COUNTS = 45
+"""What the counts of all segments tell apart: two random ones are equal once in two to this power."""
+
+MOST_BY_CHANCE = 8
+"""Unrelated fingerprints that a key may meet on average before keys are made longer."""
+
 AT_ONCE = 1 << 16
 """Shingles hashed at once, which bounds memory for texts of any length."""
 
@@ -70,22 +80,34 @@ def _segment_counts(bits: Column) -> Column:
     return any_set.bitwiseOR(both_set)
 
 
-def _grid_masks(most_bits: int) -> list[int]:
-    """Masks of every pair of groups of segments, as signed longs."""
-    edges = np.linspace(0, 32, most_bits + 3).astype(int) * 2
-    groups = [(1 << int(b)) - (1 << int(a)) for a, b in zip(edges, edges[1:])]
-    return [m - (1 << 64) if m >> 63 else m for m in (a | b for a, b in combinations(groups, 2))]
+def _groups_for(rows: int, most_bits: int) -> int:
+    """Groups of segments that leave a key few unrelated fingerprints: more groups make longer keys, but more of them."""
+    groups = most_bits + 2
+    while groups < 32 and rows > MOST_BY_CHANCE * 2 ** (BITS_OF_COUNTS * (groups - most_bits) / groups):
+        groups += 1
+    return groups
+
 
+def _grid_masks(most_bits: int, groups: int) -> list[int]:
+    """Masks of all choices of groups of segments that leave out ``most_bits`` of them, as signed longs."""
+    edges = np.linspace(0, 32, groups + 1).astype(int) * 2
+    parts = [(1 << int(b)) - (1 << int(a)) for a, b in zip(edges, edges[1:])]
+    return [m - (1 << 64) if m >> 63 else m for m in map(sum, combinations(parts, groups - most_bits))]
 
-def similar_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """All links ``(a, b)`` between rows ``(node, fingerprint)`` of distinct fingerprints."""
+
+def similar_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, groups: int | None = None) -> DataFrame:
+    """All links ``(a, b)`` between rows ``(node, fingerprint)`` of distinct fingerprints.
+
+    ``groups`` only changes how they are found; by default it follows from their number.
+    """
+    masks = _grid_masks(most_bits, groups or _groups_for(prints.count(), most_bits))
     counted = prints.select("node", "fingerprint", _segment_counts(F.col("fingerprint")).alias("counts"))
-    cells = [F.struct(F.lit(i).alias("pair"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell")) for i, m in enumerate(_grid_masks(most_bits))]
+    cells = [F.struct(F.lit(i).alias("choice"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell")) for i, m in enumerate(masks)]
     left = counted.select("*", F.inline(F.array(*cells)))
-    right = left.select("pair", "cell", F.col("node").alias("node2"), F.col("fingerprint").alias("fingerprint2"), F.col("counts").alias("counts2"))
+    right = left.select("choice", "cell", F.col("node").alias("node2"), F.col("fingerprint").alias("fingerprint2"), F.col("counts").alias("counts2"))
     bound = F.bit_count(F.col("counts").bitwiseXOR(F.col("counts2"))) <= most_bits
     exact = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint2"))) <= most_bits
-    near = left.join(right, ["pair", "cell"]).where((F.col("fingerprint") < F.col("fingerprint2")) & bound & exact)
+    near = left.join(right, ["choice", "cell"]).where((F.col("fingerprint") < F.col("fingerprint2")) & bound & exact)
     return near.select(F.col("node").alias("a"), F.col("node2").alias("b"))
 
 
@@ -99,7 +121,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
     a component unless all its documents lack one.
     """
     prints = checkpointed(fingerprints(docs, shingle))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    classes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     groups = connected_components(similar_fingerprints(classes, most_bits))
     classes = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -114,5 +136,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int
     rows = checkpointed(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("place")))
     order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "place")
     groups = near_duplicates(rows.select(order.alias("doc_id"), "doc.text"), shingle, most_bits)
-    dropped = groups.where("doc_id.place <> component_id.place").select("doc_id.place")
-    return rows.join(dropped, "place", "left_anti").select("doc.*")
+    dropped = checkpointed(groups.where("doc_id.place <> component_id.place").select(F.col("doc_id.place").alias("dropped")))
+    return without_rows(rows, dropped, F.col("place") == F.col("dropped"), MOST_BROADCAST_PLACES).select("doc.*")

@@ -33,3 +33,12 @@ def hashed_sample(df: DataFrame, key: str, rows: int, seed: int = 0) -> DataFram
 def broadcast_if_small(df: DataFrame, rows: int, most: int) -> DataFrame:
     """``df`` marked for broadcast when its counted ``rows`` stay within ``most``; else left to a shuffle join."""
     return F.broadcast(df) if rows <= most else df
+
+
+def without_rows(df: DataFrame, keys: DataFrame, same: Column, most: int) -> DataFrame:
+    """``df`` without the rows that match ``keys``, a stored table of short rows.
+
+    Up to ``most`` keys go to where the rows are, which then stay in place.
+    More of them are joined by shuffle.
+    """
+    return df.join(broadcast_if_small(keys, keys.count(), most), same, "left_anti")

@@ -67,7 +67,8 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_lack(spark):
     assert len(kept) == 4 and {tuple(r) for r in kept} == {(5, a), (3, b), (None, c), (9, d)}
 
 
-def test_grid_finds_every_pair_of_close_fingerprints(spark):
+@pytest.mark.parametrize("groups", [None, 7])
+def test_grid_finds_every_pair_of_close_fingerprints(spark, groups):
     rng = np.random.default_rng(6)
     prints = {int(x) for x in rng.integers(-(2**63), 2**63, 40)}
     for x in list(prints):
@@ -75,11 +76,16 @@ def test_grid_finds_every_pair_of_close_fingerprints(spark):
             a, b, c = (1 << int(k) for k in rng.integers(0, 64, 3))
             prints |= {((x ^ m) + 2**63) % 2**64 - 2**63 for m in (a, a ^ b, a ^ b ^ c)}
     rows = list(enumerate(sorted(prints)))
-    got = simhash.similar_fingerprints(spark.createDataFrame(rows, "node long, fingerprint long")).distinct().collect()
+    table = spark.createDataFrame(rows, "node long, fingerprint long")
+    got = simhash.similar_fingerprints(table, groups=groups).distinct().collect()
     close = {(i, j) for i, x in rows for j, y in rows if i < j and ((x ^ y) % 2**64).bit_count() <= 2}
     assert {tuple(sorted(r)) for r in got} == close
 
 
+def test_keys_grow_with_the_number_of_fingerprints():
+    assert [simhash._groups_for(n, 2) for n in (0, 10**7, 10**9, 10**10)] == [4, 4, 5, 7]
+
+
 @pytest.mark.parametrize("per_label", [5e3, 1e6, 6e6, 6e7])
 def test_tables_find_links_at_the_limit_in_labels_of_any_size(per_label):
     rng = np.random.default_rng(8)
