@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
+from hexloom.operators import requests
 from hexloom.plans import cell_sql as Q
 from hexloom.plans import serving
 from tests.compare import duck
@@ -49,6 +53,18 @@ def test_hot_tiles_hold_every_heavy_tile(spark, medium):
         assert abs(n - exact[t]) <= 0.2 * share * total
 
 
+def test_hot_tiles_among_more_tiles_than_counters(spark):
+    # Six tiles draw 5 % of the requests each, 70,000 others one request each; all are made up.
+    number = F.when(F.col("id") % 20 < 6, F.col("id") % 20).otherwise(F.col("id") + 6)
+    digits = F.conv(F.concat(F.lit("1"), F.lpad(F.conv(number, 10, 7), 6, "0")), 8, 10).cast("long") - 8**6
+    cell = F.lit((1 << 59) | (8 << 52) | (20 << 45) | ((1 << 45) - 1) - ((8**8 - 1) << 21)) + digits * (1 << 21)
+    log = spark.range(100_000).select(F.col("id").alias("request_id"), F.lower(F.hex(cell)).alias("tile"))
+    got = {r.tile: r.n_est for r in requests.approx_hot_tiles(log, 0.04).collect()}
+    assert len(got) == 6 and all(abs(n - 5000) <= 0.1 * 0.04 * 100_000 for n in got.values())
+    with pytest.raises(ValueError):
+        requests.approx_hot_tiles(log, 1e-9)
+
+
 def test_tile_sample_is_seeded_and_near_its_fraction(spark, medium):
     a = {r.tile for r in serving.tile_sample_preview(spark, medium, "population", 0.2, 11).collect()}
     b = {r.tile for r in serving.tile_sample_preview(spark, medium, "population", 0.2, 11).collect()}
