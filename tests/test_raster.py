@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from hexloom.functions import h3core as H
@@ -93,3 +94,14 @@ def test_windowed_ingest_resumes_from_its_work_folder(spark, small):
     first = rasters.raster_ingest_windowed(spark, small, 2, last_res=3, work=work)
     again = rasters.raster_ingest_windowed(spark, small, 2, last_res=3, work=work)
     assert first.count() == again.count() and again.exceptAll(first).count() == 0
+
+
+def test_cells_of_a_block_are_located_once(monkeypatch):
+    located, locate = [], H.cell_to_latlng
+    monkeypatch.setattr(H, "cell_to_latlng", lambda cells: located.append(len(cells)) or locate(cells))
+    transform = dict(a=0.1, b=0.0, c=10.0, d=0.0, e=-0.1, f=50.0)
+    block = dict(raster_id="r", col_off=0, row_off=0, block_width=10, block_height=10, values=[1.0] * 100, height=10, width=10,
+                 transform=transform, res=8, win_c0=0, win_r0=0, win_c1=10, win_r1=10)
+    found = pd.concat(rs._block_cells([pd.DataFrame([block])]))
+    assert found["h3index"].is_unique and len(found) > 5000
+    assert sum(located) < 2 * len(found)
