@@ -105,3 +105,13 @@ def test_cells_of_a_block_are_located_once(monkeypatch):
     found = pd.concat(rs._block_cells([pd.DataFrame([block])]))
     assert found["h3index"].is_unique and len(found) > 5000
     assert sum(located) < 2 * len(found)
+
+
+def test_more_pixels_are_spread_over_more_tasks(spark, monkeypatch):
+    # a made-up raster of 40 blocks with four pixels each; one task would get many blocks in one piece
+    monkeypatch.setattr(rs, "PIXELS_PER_TASK", 8)
+    t = {"a": 1.0, "b": 0.0, "c": 0.0, "d": 0.0, "e": -1.0, "f": 0.0}
+    h = _headers(spark, [("r", 40, 4, t, None)]).withColumn("res", F.lit(2))
+    b = spark.createDataFrame([("r", 1, 0, row, 4, 1, [1.0, 2.0, 3.0, 4.0]) for row in range(40)], BLOCK)
+    spread = rs.band_blocks(b)
+    assert spread.rdd.getNumPartitions() == 20 and spread.count() == 40
