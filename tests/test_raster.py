@@ -115,3 +115,6 @@ def test_more_pixels_are_spread_over_more_tasks(spark, monkeypatch):
     b = spark.createDataFrame([("r", 1, 0, row, 4, 1, [1.0, 2.0, 3.0, 4.0]) for row in range(40)], BLOCK)
     spread = rs.band_blocks(b)
     assert spread.rdd.getNumPartitions() == 20 and spread.count() == 40
+    whole = rs.sample_to_cells(b.coalesce(1), h, None, rs.windows(h, 1))
+    assert whole.rdd.getNumPartitions() == 20
+    assert sorted(whole.collect()) == sorted(rs.sample_to_cells(spread, h).collect())
