@@ -6,6 +6,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hexloom.functions import h3core as H
 from hexloom.operators import refresh
@@ -121,3 +122,10 @@ def test_requested_tiles_list_each_other(spark, small):
     pairs = {(r.tile, r.neighbour) for r in geometry.tile_neighbours(spark, small).collect()}
     asked = {a for a, _ in pairs}
     assert pairs and all((b, a) in pairs for a, b in pairs if b in asked)
+
+
+def test_neighbours_are_looked_up_by_all_cores(spark):
+    cells = [c for b in range(122) for c in _below((1 << 59) | (b << 45) | ((1 << 45) - 1), 2)]
+    pairs = neighbours(spark.createDataFrame([(c,) for c in cells], "h3index long"))
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) == 4 and max(tasks) < 2 * min(tasks)
