@@ -20,33 +20,51 @@ HEADER = "h3index,value"
 NULL_TOKEN = "\u0000"
 
 
-def read_cell_csv(spark: SparkSession, path: str, header: bool, dataset: str | None = None) -> DataFrame:
-    """Read one folder of two-column cell CSV as ``(dataset, h3index string, value double)``.
-
-    ``header`` says whether the files start with a header line, which is then
-    skipped; without one every line is data.  An unquoted empty field is
-    null; a quoted empty field (``""``) is the empty string.
-    """
-    df = (
+def _scan(spark: SparkSession, paths: str | list[str], header: bool) -> DataFrame:
+    return (
         spark.read.schema(RAW_SCHEMA)
         .option("header", str(bool(header)).lower())
         .option("mode", "PERMISSIVE")
         .option("nanValue", "NaN")
         .option("nullValue", NULL_TOKEN)
         .option("emptyValue", "")
-        .csv(path)
+        .csv(paths)
     )
-    return df.select(F.lit(dataset).cast("string").alias("dataset"), "h3index", "value")
+
+
+def read_cell_csv(spark: SparkSession, path: str, header: bool, dataset: str | None = None) -> DataFrame:
+    """Read one folder of two-column cell CSV as ``(dataset, h3index string, value double)``.
+
+    ``header`` says whether the files start with a header line, which is then
+    skipped; without one every line is data.  An unquoted empty field is
+    null; a quoted empty field (``""``) is the empty string.
+    """
+    return _scan(spark, path, header).select(F.lit(dataset).cast("string").alias("dataset"), "h3index", "value")
+
+
+def _full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, written as in the metadata of the files below it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toUri().toString().replace(":///", ":/")
 
 
 def read_cell_csv_folders(spark: SparkSession, folders: dict[str, tuple[str, bool]]) -> DataFrame:
-    """Read many cell CSV folders, ``{dataset: (path, has_header)}``, into one DataFrame."""
-    out = None
-    for name, (path, header) in folders.items():
-        part = read_cell_csv(spark, path, header, name)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "dataset string, h3index string, value double")
+    """Read many cell CSV folders, ``{dataset: (path, has_header)}``, into one DataFrame.
+
+    However many folders there are, those with header lines are read by one scan
+    and those without by another.  The folder that holds a line's file tells its dataset.
+    """
+    out = spark.createDataFrame([], "dataset string, h3index string, value double")
+    file, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    folder = F.replace(F.left(file, F.length(file) - F.length(name) - 1), F.lit(":///"), F.lit(":/")).alias("folder")
+    for kind in (True, False):
+        named = [(_full_path(spark, path), dataset) for dataset, (path, header) in folders.items() if bool(header) == kind]
+        if named:
+            names = spark.createDataFrame(named, "folder string, dataset string")
+            lines = _scan(spark, sorted({path for path, header in folders.values() if bool(header) == kind}), kind)
+            # The caller names every folder, so their names are few enough for each task to hold.
+            found = lines.select("h3index", "value", folder).join(F.broadcast(names), "folder")
+            out = out.unionByName(found.select("dataset", "h3index", "value"))
     return out
 
 

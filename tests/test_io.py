@@ -34,6 +34,25 @@ def test_csv_with_and_without_header_loses_no_line(spark):
     assert rows == sorted(want, key=repr)
 
 
+def test_many_csv_folders_take_one_scan_per_kind(spark):
+    d = tempfile.mkdtemp(prefix="run-")
+    folders = {}
+    for k, name in enumerate(["plain", "with space", "a=b", "50%", "caf\u00e9", "0012", "same folder"]):
+        path = folders["0012"][0] if name == "same folder" else f"{d}/{name}"
+        header = k % 2 == 0 if name != "same folder" else folders["0012"][1]
+        if name != "same folder":
+            os.makedirs(path)
+            for part in "xy":
+                with open(f"{path}/part {part}.csv", "w") as fh:
+                    fh.write(("h3index,value\n" if header else "") + f"{part}{k},{k}\n")
+        folders[name] = (path, header)
+    df = csv_io.read_cell_csv_folders(spark, folders)
+    want = [(name, f"{p}{min(k, 5)}", float(min(k, 5))) for k, name in enumerate(folders) for p in "xy"]
+    assert sorted(tuple(r) for r in df.collect()) == sorted(want)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" csv") == 2
+
+
 def test_csv_sink_header_only_on_overwrite(spark):
     d = tempfile.mkdtemp(prefix="run-") + "/cells"
     cells = spark.createDataFrame([("x", 599686042433355775, 1.0), ("x", 599686042433355775 + 1, 2.0)], "dataset string, h3index long, value double")
