@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.functions import cells as C
+from hexloom.operators.skew import spread_rows
 from hexloom.operators.tiles import value_columns
 from hexloom.sources import changes
 
+LINES_PER_TASK = 400_000
+
 
 def layer_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Cells added, removed or changed between two ``(h3index, value)`` sets.
@@ -99,41 +102,38 @@ def wide_layer(clean: DataFrame) -> DataFrame:
 def quality_report(lines: DataFrame) -> DataFrame:
     """Per dataset: bad ids, bad values, repeated lines, conflicting cells and level range.
 
-    Lines are first collapsed to distinct lines with their multiplicity, so the
-    id parsing runs once per distinct line.
+    Lines are moved once, by dataset and cell, over as many tasks as their number
+    needs.  There they are collapsed to distinct lines, then to cells; each task
+    hands on one row per dataset.
     """
-    distinct = lines.groupBy("dataset", "h3index", "value").agg(F.count(F.lit(1)).alias("__n"))
-    parsed = C.with_cell(distinct, "h3index", "__cell")
-    n = F.col("__n")
-    v = F.col("value")
-    per_line = parsed.groupBy("dataset").agg(
+    # Lines without a valid cell are spread by their own text and value.
+    parsed = C.with_cell(lines, "h3index", "__cell")
+    keyed = parsed.withColumn("__key", F.coalesce("__cell", F.xxhash64("h3index", "value")))
+    dealt = spread_rows(keyed, lines.count(), LINES_PER_TASK, "dataset", "__key")
+    cell = ["dataset", "__key", "__cell"]
+    n, v, c = F.col("__n"), F.col("value"), F.col("__cell")
+    distinct = dealt.groupBy(*cell, "h3index", "value").agg(F.count(F.lit(1)).alias("__n"))
+    per_cell = distinct.groupBy(*cell).agg(
         F.sum(n).alias("n_lines"),
         F.sum(F.when(F.col("h3index").isNull(), n).otherwise(0)).alias("n_null_id"),
-        F.sum(F.when(F.col("h3index").isNotNull() & F.col("__cell").isNull(), n).otherwise(0)).alias("n_invalid_id"),
+        F.sum(F.when(F.col("h3index").isNotNull() & c.isNull(), n).otherwise(0)).alias("n_invalid_id"),
         F.sum(F.when(v.isNull(), n).otherwise(0)).alias("n_null_value"),
         F.sum(F.when(F.isnan(v), n).otherwise(0)).alias("n_nan"),
         F.sum(F.when(v <= 0, n).otherwise(0)).alias("n_nonpositive"),
         (F.sum(n) - F.count(F.lit(1))).alias("n_repeated"),
-        F.min(C.resolution(F.col("__cell"))).alias("min_res"),
-        F.max(C.resolution(F.col("__cell"))).alias("max_res"),
+        (F.min(v) < F.max(v)).alias("__conflict"),
     )
-    per_cell = (
-        parsed.filter(F.col("__cell").isNotNull())
-        .groupBy("dataset", "__cell")
-        .agg(F.count_distinct("value").alias("__values"))
-        .groupBy("dataset")
-        .agg(
-            F.count(F.lit(1)).alias("n_cells"),
-            F.sum((F.col("__values") >= 2).cast("long")).alias("n_conflicts"),
-        )
+    counts = ("n_lines", "n_null_id", "n_invalid_id", "n_null_value", "n_nan", "n_nonpositive", "n_repeated")
+    out = per_cell.groupBy("dataset").agg(
+        *[F.sum(x).alias(x) for x in counts],
+        F.count(c).alias("n_cells"),
+        F.count(F.when(c.isNotNull() & F.col("__conflict"), 1)).alias("n_conflicts"),
+        F.min(C.resolution(c)).alias("min_res"),
+        F.max(C.resolution(c)).alias("max_res"),
     )
-    out = per_line.join(per_cell, "dataset", "left")
     return out.select(
         "dataset",
-        *[F.col(c).cast("long").alias(c) for c in
-          ("n_lines", "n_null_id", "n_invalid_id", "n_null_value", "n_nan", "n_nonpositive", "n_repeated")],
-        F.coalesce("n_cells", F.lit(0)).cast("long").alias("n_cells"),
-        F.coalesce("n_conflicts", F.lit(0)).cast("long").alias("n_conflicts"),
+        *[F.col(x).cast("long").alias(x) for x in (*counts, "n_cells", "n_conflicts")],
         F.col("min_res").cast("int"),
         F.col("max_res").cast("int"),
     )
