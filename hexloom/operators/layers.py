@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from hexloom.functions import cells as C
 from hexloom.operators.skew import spread_rows
 from hexloom.operators.tiles import value_columns
+from hexloom.session import checkpointed
 from hexloom.sources import changes
 
 LINES_PER_TASK = 400_000
+CELLS_PER_TASK = 400_000
 
 
 def layer_diff(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -69,14 +71,18 @@ def meeting_levels(clean: DataFrame, top: int = 5) -> DataFrame:
     hold.  A pair has ``dataset_a <= dataset_b``; a dataset also pairs with itself.
 
     Cells are first counted by the set of datasets they belong to.  Pairs are
-    made from those few sets, never from the cells themselves.
+    made from those few sets, never from the cells themselves.  The cells are moved
+    once, by their ancestor at ``top``, over as many tasks as their number needs:
+    grouping by that ancestor and one below it needs no further exchange.
     """
-    fine = clean.filter(F.col("res") >= top).select("dataset", "h3index", "res")
-    up = fine.select("dataset", F.explode(F.sequence(F.lit(top), F.col("res"))).alias("level"), "h3index", "res")
-    held = up.groupBy("dataset", "level", C.parent(F.col("h3index"), F.col("level")).alias("cell")).agg(
+    fine = checkpointed(clean.filter(F.col("res") >= top).select("dataset", "h3index", "res", C.parent("h3index", top).alias("root")))
+    up = spread_rows(fine, fine.count(), CELLS_PER_TASK, "root").select(
+        "dataset", "root", F.explode(F.sequence(F.lit(top), F.col("res"))).alias("level"), "h3index", "res"
+    )
+    held = up.groupBy("root", "dataset", "level", C.parent(F.col("h3index"), F.col("level")).alias("cell")).agg(
         F.max((F.col("res") == F.col("level")).cast("int")).alias("own")
     )
-    per_cell = held.groupBy("level", "cell").agg(F.sort_array(F.collect_list(F.struct("dataset", "own"))).alias("sets"))
+    per_cell = held.groupBy("root", "level", "cell").agg(F.sort_array(F.collect_list(F.struct("dataset", "own"))).alias("sets"))
     counted = per_cell.groupBy("level", "sets").agg(F.count(F.lit(1)).alias("n"))
     pairs = counted.select("level", "n", "sets", F.explode("sets").alias("a")).select(
         "level", "n", "a", F.explode("sets").alias("b")

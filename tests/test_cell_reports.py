@@ -27,3 +27,14 @@ def test_quality_report_spreads_lines_by_their_number(spark, monkeypatch):
         "d": (1, 1, 0, 0, 0, 0, 0, 0, 0, None, None),
     }
     assert ", 6)" in _exchanges(report)  # 12 lines, two for each task
+
+
+def test_meeting_levels_move_cells_once_by_their_number(spark, monkeypatch):
+    six = [(CELL & ~(15 << 52) & ~(7 << 27)) | (6 << 52) | (d << 27) for d in (0, 1, 2)]  # children of the level-5 cell
+    rows = [("a", six[0], 6, 1.0), ("a", six[1], 6, 1.0), ("b", six[1], 6, 5.0), ("b", six[2], 6, 5.0), ("c", CELL, 5, 1.0)]
+    monkeypatch.setattr(layers, "CELLS_PER_TASK", 0.5)
+    met = layers.meeting_levels(spark.createDataFrame(rows, "dataset string, h3index long, res int, value double"))
+    assert {tuple(r) for r in met.collect()} == {
+        ("a", "a", 6, 2, 2), ("b", "b", 6, 2, 2), ("c", "c", 5, 1, 1), ("a", "b", 6, 1, 1), ("a", "c", 5, 1, 0), ("b", "c", 5, 1, 0),
+    }
+    assert ", 10)" in _exchanges(met)  # 5 cells, two tasks for each
