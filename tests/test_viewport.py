@@ -99,3 +99,15 @@ def test_a_batch_of_boxes_is_covered_in_slices(monkeypatch):
     cells = geo._seed(*boxes)
     assert len(cells) == 2500 and all(np.array_equal(c, cells[0]) for c in cells)
     assert max(sizes) <= 1000
+
+
+def test_boxes_take_one_python_step(spark, monkeypatch, capsys):
+    stored, keep = [], vp.checkpointed
+    monkeypatch.setattr(vp, "checkpointed", lambda df: stored.append(df) or keep(df))
+    views = [(1, 6.0, None, None, None, -10.0, -5.0, 10.0, 5.0)]
+    columns = "viewport_id long, zoom double, min_zoom double, max_zoom double, has_extent boolean"
+    df = spark.createDataFrame(views, f"{columns}, west double, south double, east double, north double")
+    assert vp.view_tiles(df).count() > 0
+    capsys.readouterr()
+    stored[0].explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
