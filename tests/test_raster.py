@@ -75,6 +75,12 @@ def test_raster_level_matches_pixel_area(spark):
     assert abs(row.cell_km2 - areas[best]) <= 1e-6 * areas[best]
 
 
+def test_raster_levels_take_one_python_step(spark, capsys):
+    t = {"a": 0.001, "b": 0.0, "c": 10.0, "d": 0.0, "e": -0.001, "f": 55.0}
+    rs.raster_levels(_headers(spark, [("r", 64, 320, t, None)])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_windowed_ingest_does_not_depend_on_splits(spark, small):
     from hexloom.plans import rasters
 
